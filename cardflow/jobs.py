@@ -83,3 +83,70 @@ def blacklist_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def card_previous_operations(spark: SparkSession, root: str) -> DataFrame:
     return features.previous_operations(_inputs(spark, root).transactions)
+
+
+# --- histories -------------------------------------------------------------
+
+
+def _store(spark: SparkSession, label: str):
+    from cardflow.session import new_work_dir
+    from cardflow.sources.state import StateStore
+
+    return StateStore(spark, new_work_dir(spark, label))
+
+
+def _reference_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    from cardflow import config
+    from cardflow.plans import histories
+
+    spec = config.ENTITIES[entity]
+    return histories.reference_history_job(
+        spark, _inputs(spark, root), spec, _store(spark, f"{entity}-history")
+    )
+
+
+def _strict_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    from cardflow import config
+    from cardflow.plans import histories
+
+    return histories.strict_history_job(_inputs(spark, root), config.ENTITIES[entity])
+
+
+def client_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_history(spark, root, "clients")
+
+
+def card_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_history(spark, root, "cards")
+
+
+def account_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_history(spark, root, "accounts")
+
+
+def terminal_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_history(spark, root, "terminals")
+
+
+def blacklist_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_history(spark, root, "blacklist")
+
+
+def client_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_history(spark, root, "clients")
+
+
+def card_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_history(spark, root, "cards")
+
+
+def account_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_history(spark, root, "accounts")
+
+
+def terminal_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_history(spark, root, "terminals")
+
+
+def blacklist_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_history(spark, root, "blacklist")
