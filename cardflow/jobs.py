@@ -150,3 +150,98 @@ def terminal_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def blacklist_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
     return _strict_history(spark, root, "blacklist")
+
+
+# --- reference daily runs ----------------------------------------------------
+
+import datetime as _dt
+
+FIRST_DAY = _dt.date(2021, 3, 1)
+
+_months: dict = {}
+
+
+def _reference_month(spark: SparkSession, root: str, through: _dt.date | None):
+    """Reference runs over ``root`` from empty state through ``through`` (all days if None).
+
+    Results are kept per session, folder and end day, so the reports over one
+    month share the state written once.
+    """
+    from cardflow.plans.replay import reference_month
+
+    key = (id(spark), root, through)
+    if key not in _months:
+        _months[key] = reference_month(spark, _inputs(spark, root), _store(spark, "reference-month"), through)
+    return _months[key]
+
+
+def transaction_feed_load(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    from cardflow.plans import loads
+
+    store = _store(spark, "fact-load")
+    feed = _inputs(spark, root).transactions
+    load = loads.reference_fact_load(feed, day)
+    store.write("archive", "consumed", loads.reference_pick(feed, day).select("feed_file").distinct())
+    return store.write("fact", "current", load.rows)
+
+
+def transaction_mart_build(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    from cardflow.plans.replay import day_full_mart
+
+    m = _reference_month(spark, root, day)
+    return day_full_mart(m.facts, m.histories, day)
+
+
+def _finding(spark: SparkSession, root: str, day: _dt.date, rule: str) -> DataFrame:
+    m = _reference_month(spark, root, day)
+    return m.day(m.findings[rule], day)
+
+
+def fraud_blacklisted_passport(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _finding(spark, root, day, "blacklisted_passport")
+
+
+def fraud_expired_account(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _finding(spark, root, day, "expired_account")
+
+
+def fraud_city_change(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _finding(spark, root, day, "city_change")
+
+
+def fraud_amount_guessing(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _finding(spark, root, day, "amount_guessing")
+
+
+def fraud_report_build(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    m = _reference_month(spark, root, day)
+    return m.report.where(F.to_date("report_dt") == F.lit(day))
+
+
+def daily_etl_run(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return fraud_report_build(spark, root, day)
+
+
+def month_replay_run(spark: SparkSession, root: str) -> DataFrame:
+    return _reference_month(spark, root, None).report
+
+
+def fraud_report_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    from cardflow.plans import report
+
+    return report.daily_summary(month_replay_run(spark, root))
+
+
+def mart_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    from cardflow.plans.replay import month_fanout
+
+    m = _reference_month(spark, root, None)
+    return month_fanout(m.facts, m.histories)
+
+
+def history_interval_audit(spark: SparkSession, root: str) -> DataFrame:
+    from cardflow.plans import audits
+
+    return audits.history_intervals(_reference_month(spark, root, None).histories)

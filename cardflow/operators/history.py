@@ -276,3 +276,99 @@ def apply_strict_day(
         .unionByName(fresh)
         .unionByName(tomb)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference histories of all days at once, key by key
+# ---------------------------------------------------------------------------
+
+
+def _reference_key_replay(
+    cols: list[str], tracked: list[int], new_against_all: bool, tombstone: bool, days: list[dt.date]
+):
+    """The reference daily rules for one key, over all applied days, in pandas.
+
+    Only valid when the match key is also the close key: then a key's
+    versions depend on nothing but that key's own snapshot rows.  Values
+    arrive as text so that equality is exact and far-future dates survive.
+    The function closes over plain values only, so executors can run it
+    without this package installed.
+    """
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        by_day: dict = {}
+        for row in pdf.itertuples(index=False):
+            vals = tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in row[1:])
+            by_day.setdefault(row[0], []).append(vals)
+        hist: list[list] = []  # [values, from_day, close_day or None, flag]
+        for day in days:
+            snap = by_day.get(day, [])
+            cur = [h for h in hist if h[3] == 0 and h[1] <= day and (h[2] is None or day < h[2])]
+            seen = bool(hist) if new_against_all else bool(cur)
+            new = [] if seen else snap
+            deleted = [h[0] for h in cur] if not snap else []
+            changed = []
+            if tracked and snap and cur:
+                for s in snap:
+                    for c in cur:
+                        if any(s[i] is not None and c[i] is not None and s[i] != c[i] for i in tracked):
+                            changed.append(s)
+            if deleted or changed:
+                for h in hist:
+                    if h[2] is None:
+                        h[2] = day
+            hist += [[v, day, None, 0] for v in new + changed]
+            if tombstone:
+                hist += [[v, day, None, 1] for v in deleted]
+        rows = [list(h[0]) + [h[1], h[2], h[3]] for h in hist]
+        return pd.DataFrame(rows, columns=cols + ["_from", "_close", "_flag"])
+
+    return run
+
+
+def reference_history_all_days(daily: DataFrame, spec: EntitySpec, day: str, days: list[dt.date]) -> DataFrame:
+    """The reference history after ``days`` (applied in order), built per key in one pass.
+
+    Rows are grouped by the match key; each group (one key, a few rows per
+    day) replays the daily rules in a small pandas function.  Rows whose key
+    is NULL never match anything, so each such row is simply inserted on its
+    day and, where tombstones apply, tombstoned again on every later day.
+    """
+    if spec.match_key != spec.close_key:
+        raise ValueError(f"{spec.name}: versions close by another key; use the daily fold")
+    k = spec.match_key
+    cols = list(spec.columns)
+    text = daily.select(F.col(day), *[F.col(c).cast("string").alias(c) for c in cols])
+    schema = ", ".join([f"{c} string" for c in cols] + ["_from date", "_close date", "_flag int"])
+    keyed = (
+        text.where(F.col(k).isNotNull())
+        .groupBy(k)
+        .applyInPandas(
+            _reference_key_replay(
+                cols,
+                [cols.index(t) for t in spec.tracked],
+                spec.new_against_all,
+                spec.tombstone,
+                list(days),
+            ),
+            schema,
+        )
+    )
+    applied = daily.sparkSession.createDataFrame([(d,) for d in days], "_d date")
+    nulls = text.where(F.col(k).isNull()).join(F.broadcast(applied), F.col(day) == F.col("_d")).drop("_d")
+    null_rows = nulls.select(*cols, F.col(day).alias("_from"), F.lit(None).cast("date").alias("_close"), F.lit(0).alias("_flag"))
+    if spec.tombstone:
+        later = nulls.join(F.broadcast(applied), F.col("_d") > F.col(day))
+        null_rows = null_rows.unionByName(
+            later.select(*cols, F.col("_d").alias("_from"), F.lit(None).cast("date").alias("_close"), F.lit(1).alias("_flag"))
+        )
+    both = keyed.unionByName(null_rows)
+    types = dict(daily.select(*cols).dtypes)
+    close = F.col("_close").cast("timestamp_ntz") - F.expr(f"INTERVAL {config.REFERENCE_CLOSE_GAP_SECONDS} SECONDS")
+    return both.select(
+        *[F.col(c).cast(types[c]).alias(c) for c in cols],
+        F.col("_from").cast("timestamp_ntz").alias(FROM),
+        F.coalesce(close, open_ts()).alias(TO),
+        F.col("_flag").cast("int").alias(FLAG),
+    )

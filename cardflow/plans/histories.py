@@ -100,7 +100,21 @@ def strict_entity_history(daily: DataFrame, spec: EntitySpec, skip_days: DataFra
 
 
 def reference_history_job(spark, tables: FeedTables, spec: EntitySpec, store: StateStore) -> DataFrame:
-    return reference_fold(spark, entity_snapshots(tables, spec), spec, store).history
+    """The reference history of one entity after all of its days.
+
+    Entities that close versions by their own key are replayed key by key in
+    one pass; cards (closed by account) are folded day by day.
+    """
+    from cardflow.plans.replay import blacklist_failed_days, reference_card_history
+
+    daily = entity_snapshots(tables, spec)
+    days = business_days(daily)
+    if spec.name == "cards":
+        return reference_card_history(store, daily, days, strip_after_day=False)
+    if spec.fail_on_repeated_new:
+        failed = blacklist_failed_days(daily, days)
+        days = [d for d in days if d not in failed]
+    return H.reference_history_all_days(daily, spec, DAY, days)
 
 
 def strict_history_job(tables: FeedTables, spec: EntitySpec) -> DataFrame:
