@@ -245,3 +245,86 @@ def history_interval_audit(spark: SparkSession, root: str) -> DataFrame:
     from cardflow.plans import audits
 
     return audits.history_intervals(_reference_month(spark, root, None).histories)
+
+
+# --- strict runs ---------------------------------------------------------------
+
+AS_OF = _dt.datetime(2021, 3, 15, 12, 0, 0)
+
+
+def _strict_month(spark: SparkSession, root: str, through: _dt.date | None):
+    from cardflow.plans.strict import strict_month
+
+    key = ("strict", id(spark), root, through)
+    if key not in _months:
+        _months[key] = strict_month(spark, _inputs(spark, root), _store(spark, "strict-month"), through)
+    return _months[key]
+
+
+def transaction_feed_load_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    from cardflow.plans.loads import STRICT_FACT_COLUMNS
+
+    m = _strict_month(spark, root, day)
+    return m.batch(m.facts, day).select(*STRICT_FACT_COLUMNS)
+
+
+def transaction_mart_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    m = _strict_month(spark, root, day)
+    return m.batch(m.marts, day)
+
+
+def _strict_finding(spark: SparkSession, root: str, day: _dt.date, rule: str) -> DataFrame:
+    m = _strict_month(spark, root, day)
+    return m.batch(m.findings[rule], day).drop("batch_date")
+
+
+def fraud_blacklisted_passport_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _strict_finding(spark, root, day, "blacklisted_passport")
+
+
+def fraud_expired_account_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _strict_finding(spark, root, day, "expired_account")
+
+
+def fraud_city_change_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _strict_finding(spark, root, day, "city_change")
+
+
+def fraud_amount_guessing_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return _strict_finding(spark, root, day, "amount_guessing")
+
+
+def fraud_report_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    m = _strict_month(spark, root, day)
+    return m.report.where(F.to_date("report_dt") == F.lit(day))
+
+
+def daily_etl_run_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    return fraud_report_build_strict(spark, root, day)
+
+
+def month_replay_run_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _strict_month(spark, root, None).report
+
+
+def client_version_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    from cardflow import config
+    from cardflow.plans import histories, strict
+
+    h = histories.strict_history_job(_inputs(spark, root), config.CLIENTS)
+    return strict.client_version_as_of(h, as_of)
+
+
+def card_owner_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    from cardflow import config
+    from cardflow.plans import histories, strict
+
+    t = _inputs(spark, root)
+    return strict.card_owner_as_of(
+        histories.strict_history_job(t, config.CARDS),
+        histories.strict_history_job(t, config.ACCOUNTS),
+        histories.strict_history_job(t, config.CLIENTS),
+        as_of,
+    )
