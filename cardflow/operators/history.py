@@ -311,7 +311,7 @@ def _reference_key_replay(
             changed = []
             if tracked and snap and cur:
                 for s in snap:
-                    for c in cur:
+                    for c in (h[0] for h in cur):
                         if any(s[i] is not None and c[i] is not None and s[i] != c[i] for i in tracked):
                             changed.append(s)
             if deleted or changed:
