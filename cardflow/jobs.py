@@ -328,3 +328,8 @@ def card_owner_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF
         histories.strict_history_job(t, config.CLIENTS),
         as_of,
     )
+
+
+def strict_month_state(spark: SparkSession, root: str):
+    """The strict month run over ``root`` (histories, facts, enriched batches, report)."""
+    return _strict_month(spark, root, None)
