@@ -161,12 +161,16 @@ def visible_cells(rows: DataFrame, bucket_seconds: int) -> DataFrame:
     Cell (D, b) holds the rows of batches up to D whose event time falls in
     bucket b or b - 1, once each, and ``_own`` marks batch D's rows of bucket
     b.  Cells exist only where batch D has rows, so the (batch, bucket) table
-    is bounded by days × buckets and broadcast.
+    is bounded by days × buckets with events; it is broadcast when its counted
+    size is within ``config.BROADCAST_ROW_LIMIT`` and joined on the bucket
+    otherwise.
     """
     micros = F.unix_micros(F.col("transaction_ts").cast("timestamp"))
     width = bucket_seconds * 1_000_000
     with_b = rows.withColumn("_us", micros).withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-    cells = F.broadcast(with_b.select(F.col(BATCH).alias("_cd"), F.col("_b").alias("_cb")).distinct())
+    cells = with_b.select(F.col(BATCH).alias("_cd"), F.col("_b").alias("_cb")).distinct()
+    if cells.count() <= config.BROADCAST_ROW_LIMIT:
+        cells = F.broadcast(cells)
     spread = with_b.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
     joined = spread.join(
         cells,

@@ -105,3 +105,15 @@ def test_failed_day_writes_nothing(spark, setup):
     assert outcome.report.count() == 0
     assert not run.committed(day)
     assert not os.path.exists(_local(run.step_path(day, strict_day.STEPS[0])))
+
+
+def test_rules_equal_without_broadcast(spark, setup, monkeypatch):
+    from cardflow import config
+    from cardflow.plans.strict import strict_findings
+
+    full = setup[1]
+    want = {name: spark_rows(df) for name, df in full.findings.items()}
+    monkeypatch.setattr(config, "BROADCAST_ROW_LIMIT", -1)
+    got = strict_findings(full.marts, full.histories["blacklist"])
+    for name, df in got.items():
+        assert spark_rows(df) == want[name], name
