@@ -30,13 +30,18 @@ class StateStore:
         return f"{self.root}/{table}/{tag}"
 
     def write(self, table: str, tag: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``df`` as version ``tag`` of ``table`` and return the stored copy."""
+        """Store ``df`` as version ``tag`` of ``table`` and return the stored copy.
+
+        The copy is read with ``df``'s schema and column order, so an empty
+        table (no files to infer a schema from) reads back as well, and a
+        partition column keeps its place.
+        """
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         path = self.path(table, tag)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, table: str, tag: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table, tag))
