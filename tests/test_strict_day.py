@@ -117,3 +117,20 @@ def test_rules_equal_without_broadcast(spark, setup, monkeypatch):
     got = strict_findings(full.marts, full.histories["blacklist"])
     for name, df in got.items():
         assert spark_rows(df) == want[name], name
+
+
+def test_consecutive_days_build_on_published_state(spark, setup):
+    tables, full, day, prior, _ = setup
+    following = [d for d in full.days if d > day][:2]
+    root = new_work_dir(spark, "test-day-chain")
+    state = prior
+    for d in [day, *following]:
+        run = strict_day.StrictDayRun(spark, tables, root, state)
+        outcome = run.run(d)
+        assert (outcome.failure is None) == (d not in full.failed_days), d
+        state = run.published([d])
+    want = strict_month(spark, tables, _store(spark), following[-1])
+    assert spark_rows(state.report) == spark_rows(want.report)
+    for name, hist in want.histories.items():
+        assert spark_rows(state.histories[name].select(*hist.columns)) == spark_rows(hist), name
+    assert spark_rows(state.marts.select(*want.marts.columns)) == spark_rows(want.marts)
