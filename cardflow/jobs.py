@@ -305,6 +305,18 @@ def daily_etl_run_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_D
     return fraud_report_build_strict(spark, root, day)
 
 
+def strict_day_on_state(spark: SparkSession, root: str, state_root: str, day: _dt.date) -> DataFrame:
+    """One strict business day applied on the days already committed under ``state_root``.
+
+    This is the call a daily schedule makes.  A stopped run is simply called
+    again: finished steps are read back, and nothing of the day is visible
+    until it commits.  Returns the day's report rows (empty for a failed day).
+    """
+    from cardflow.plans import strict_day
+
+    return strict_day.run_day_on_stored_state(spark, _inputs(spark, root), state_root, day).report
+
+
 def month_replay_run_strict(spark: SparkSession, root: str) -> DataFrame:
     return _strict_month(spark, root, None).report
 

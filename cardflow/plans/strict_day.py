@@ -237,6 +237,16 @@ class StrictDayRun:
 
     # -- published state --------------------------------------------------------
 
+    def committed_days(self) -> list[dt.date]:
+        """Business days whose commit record exists under the run root, in order."""
+        try:
+            records = self.spark.read.schema("business_day date, run_ts timestamp_ntz").parquet(
+                f"{self.root}/committed/*"
+            )
+        except AnalysisException:  # nothing committed yet
+            return []
+        return sorted(d for (d,) in records.select("business_day").distinct().collect())
+
     def published(self, days: list[dt.date]) -> StrictState:
         """The state readers see: ``prior`` with those of ``days`` that committed, in order."""
         state = self.prior
@@ -251,3 +261,16 @@ class StrictDayRun:
                 state.report.unionByName(self._read_report(day)),
             )
         return state
+
+
+def run_day_on_stored_state(
+    spark: SparkSession, tables: FeedTables, root: str, day: dt.date, run_ts: dt.datetime | None = None
+) -> DayOutcome:
+    """Apply ``day`` on top of the days already committed under ``root`` (a daily schedule).
+
+    The earlier state is what those days published: the histories of the last
+    of them and the fact, enriched and report rows of all of them.
+    """
+    base = StrictDayRun(spark, tables, root, empty_state(spark, tables))
+    prior = base.published([d for d in base.committed_days() if d < day])
+    return StrictDayRun(spark, tables, root, prior).run(day, run_ts)

@@ -134,3 +134,16 @@ def test_consecutive_days_build_on_published_state(spark, setup):
     for name, hist in want.histories.items():
         assert spark_rows(state.histories[name].select(*hist.columns)) == spark_rows(hist), name
     assert spark_rows(state.marts.select(*want.marts.columns)) == spark_rows(want.marts)
+
+
+def test_daily_schedule_on_one_state_folder(spark, setup):
+    tables, full = setup[:2]
+    first_days = full.days[:3]
+    root = new_work_dir(spark, "test-day-schedule")
+    for d in first_days:
+        strict_day.run_day_on_stored_state(spark, tables, root, d)
+    run = strict_day.StrictDayRun(spark, tables, root, strict_day.empty_state(spark, tables))
+    committed = run.committed_days()
+    assert committed == [d for d in first_days if d not in full.failed_days]
+    want = full.report.where(F.to_date("report_dt") <= F.lit(first_days[-1]))
+    assert spark_rows(run.published(committed).report) == spark_rows(want)
