@@ -19,6 +19,7 @@ BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes of text turned into arrays at a time; one longer text makes a block of its own.
 BLOCK_BYTES = 1 << 21
 
+_LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 _IS_BLANK = np.zeros(256, dtype=bool)
 _IS_BLANK[list(BLANKS)] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -129,13 +130,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, most: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text column into blocks of whole rows and find the words of each."""
+def blocks(column: pa.Array | pa.ChunkedArray, most: int = BLOCK_BYTES, lower: bool = False) -> Iterator[Block]:
+    """Cut a text column into blocks of whole rows and find the words of each.
+
+    With ``lower``, the letters A to Z become small ones first.
+    """
     data, offsets = text_buffers(column)
     at, n = 0, len(offsets) - 1
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
         part, places = data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        part = _LOWER[part] if lower else part
         starts, ends = find_words(part, places)
         yield Block(at, part, places, starts, ends, np.searchsorted(starts, places))
         at = to
