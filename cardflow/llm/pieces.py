@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import repeat
 
 import numpy as np
 
@@ -32,17 +33,21 @@ class PieceCache:
 
     def ids(self, pieces: Sequence[Hashable]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and how many each piece has."""
-        new = set(pieces) - self.index.keys()
-        if new and len(self.index) + len(new) > self.most:
-            self._clear()
-            new = set(pieces)
-        if new:
-            order = list(new)
-            flat, lengths = self.encode(order)
+        at = self._places(pieces)
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = list({pieces[i] for i in missing})
+            if len(self.index) + len(new) > self.most:
+                self._clear()
+                missing, new = np.arange(len(pieces)), list(set(pieces))
+            flat, lengths = self.encode(new)
             first = len(self.flat) + np.cumsum(lengths) - lengths
-            self.index.update(zip(order, range(len(self.index), len(self.index) + len(order)), strict=True))
+            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
             self.flat = np.concatenate([self.flat, flat.astype(np.uint32)])
             self.starts = np.concatenate([self.starts, first])
             self.lengths = np.concatenate([self.lengths, lengths])
-        at = np.fromiter(map(self.index.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+            at[missing] = self._places([pieces[i] for i in missing])
         return gather(self.flat, self.starts[at], self.lengths[at]), self.lengths[at]
+
+    def _places(self, pieces: Sequence[Hashable]) -> np.ndarray:
+        return np.fromiter(map(self.index.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
