@@ -8,10 +8,11 @@ nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.plans import features, feeds, snapshots
 from cardflow.session import configure
-from cardflow.sources.tables import read_feed_tables
+from cardflow.sources.tables import TABLE_NAMES, read_feed_tables
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -161,15 +162,24 @@ FIRST_DAY = _dt.date(2021, 3, 1)
 _months: dict = {}
 
 
+def _run_key(spark: SparkSession, root: str, through: _dt.date | None) -> tuple:
+    """Tells runs apart by session, end day and the files in ``root`` as they are now."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in TABLE_NAMES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    return spark.sparkContext.applicationId, root, through, seen
+
+
 def _reference_month(spark: SparkSession, root: str, through: _dt.date | None):
     """Reference runs over ``root`` from empty state through ``through`` (all days if None).
 
-    Results are kept per session, folder and end day, so the reports over one
-    month share the state written once.
+    Results are kept per session, end day and state of the input files, so the
+    reports over one month share the state written once, and new files start a
+    new run.
     """
     from cardflow.plans.replay import reference_month
 
-    key = (id(spark), root, through)
+    key = _run_key(spark, root, through)
     if key not in _months:
         _months[key] = reference_month(spark, _inputs(spark, root), _store(spark, "reference-month"), through)
     return _months[key]
@@ -255,7 +265,7 @@ AS_OF = _dt.datetime(2021, 3, 15, 12, 0, 0)
 def _strict_month(spark: SparkSession, root: str, through: _dt.date | None):
     from cardflow.plans.strict import strict_month
 
-    key = ("strict", id(spark), root, through)
+    key = ("strict", *_run_key(spark, root, through))
     if key not in _months:
         _months[key] = strict_month(spark, _inputs(spark, root), _store(spark, "strict-month"), through)
     return _months[key]

@@ -161,6 +161,7 @@ def strict_history(
     key: str,
     values: Sequence[str],
     days: DataFrame,
+    tombstone: bool = True,
 ) -> DataFrame:
     """The strict history after applying every day in ``days`` in date order.
 
@@ -171,7 +172,8 @@ def strict_history(
     Per key the rows of applied days form a sequence.  A version starts on a
     key's first day, after an absence, or when values change; an absence (the
     next applied day lacks the key) starts a tombstone holding the last
-    values.  Each version ends where the key's next version starts.
+    values.  Each version ends where the key's next version starts.  Without
+    ``tombstone``, an absence only ends the version: no row covers it.
     """
     values = list(values)
     applied = days.select(F.col(day).alias("_d")).distinct()
@@ -211,13 +213,14 @@ def strict_history(
     )
     events = live.unionByName(tombstones)
     w_ev = Window.partitionBy(key).orderBy(FROM)
-    return events.select(
+    versions = events.select(
         key,
         *values,
         FROM,
         F.coalesce(F.lead(FROM).over(w_ev), open_ts()).alias(TO),
         F.col(FLAG).cast("int").alias(FLAG),
     )
+    return versions if tombstone else versions.where(F.col(FLAG) == 0)
 
 
 def apply_strict_day(
@@ -226,6 +229,7 @@ def apply_strict_day(
     key: str,
     values: Sequence[str],
     run_ts: dt.datetime,
+    tombstone: bool = True,
 ) -> DataFrame:
     """Apply one day's (already conflict-checked) snapshot to a strict history.
 
@@ -233,7 +237,7 @@ def apply_strict_day(
     snapshot rows in one full outer join on the key: an unchanged live key
     keeps its version; a changed, returning or new key ends its open version
     at ``run_ts`` and opens a live one; a vanished live key ends at ``run_ts``
-    and opens a tombstone with its last values.
+    and, with ``tombstone``, opens one with its last values.
     """
     values = list(values)
     run = ts_lit(run_ts)
@@ -269,13 +273,8 @@ def apply_strict_day(
     fresh = j.where(present & ~unchanged).select(*shape("_sv", run, open_ts(), F.lit(0)))
     tomb = j.where(vanished).select(*shape("_ov", run, open_ts(), F.lit(1)))
     cols = [key, *values, FROM, TO, FLAG]
-    return (
-        closed.select(*cols)
-        .unionByName(kept)
-        .unionByName(ended)
-        .unionByName(fresh)
-        .unionByName(tomb)
-    )
+    after = closed.select(*cols).unionByName(kept).unionByName(ended).unionByName(fresh)
+    return after.unionByName(tomb) if tombstone else after
 
 
 # ---------------------------------------------------------------------------

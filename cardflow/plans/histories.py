@@ -96,7 +96,7 @@ def strict_entity_history(daily: DataFrame, spec: EntitySpec, skip_days: DataFra
     if skip_days is not None:
         failed = failed.unionByName(skip_days.select(DAY)).distinct()
     days = daily.select(DAY).distinct().join(F.broadcast(failed), DAY, "left_anti")
-    return H.strict_history(daily, DAY, spec.strict_key, spec.strict_values, days)
+    return H.strict_history(daily, DAY, spec.strict_key, spec.strict_values, days, spec.tombstone)
 
 
 def reference_history_job(spark, tables: FeedTables, spec: EntitySpec, store: StateStore) -> DataFrame:

@@ -16,7 +16,9 @@ RAW = ("raw_transaction_date", "raw_amount", "raw_card_num")
 
 def files_of_day(feed: DataFrame, day: dt.date) -> DataFrame:
     """All feed rows whose file name carries ``day`` as DDMMYYYY."""
-    return feed.where(C.feed_date("feed_file") == F.lit(day))
+    # The plain text test reaches the Parquet scan, the exact one can't.
+    named = F.col("feed_file").contains(day.strftime("%d%m%Y"))
+    return feed.where(named & (C.feed_date("feed_file") == F.lit(day)))
 
 
 def reference_pick(feed: DataFrame, day: dt.date) -> DataFrame:

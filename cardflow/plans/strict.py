@@ -123,7 +123,7 @@ def strict_month(
         name: store.write(
             name,
             "final",
-            H.strict_history(dailies[name], DAY, spec.strict_key, spec.strict_values, applied_df),
+            H.strict_history(dailies[name], DAY, spec.strict_key, spec.strict_values, applied_df, spec.tombstone),
         )
         for name, spec in config.ENTITIES.items()
     }

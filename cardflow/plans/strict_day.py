@@ -191,7 +191,7 @@ class StrictDayRun:
                 name,
                 lambda name=name, spec=spec: H.apply_strict_day(
                     self.prior.histories[name], self._snapshot(name, day),
-                    spec.strict_key, spec.strict_values, run_ts,
+                    spec.strict_key, spec.strict_values, run_ts, spec.tombstone,
                 ),
             )
         facts = self._step(day, "facts", lambda: batch.rows)

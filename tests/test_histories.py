@@ -46,11 +46,11 @@ def test_strict_closed_form_equals_daily_fold(spark):
         bad = {r[0] for r in H.strict_conflicts(daily, DAY, k, vals).select(DAY).distinct().collect()}
         applied = [d for d in days if d not in bad]
         applied_df = spark.createDataFrame([(d,) for d in applied], f"{DAY} date")
-        fast = H.strict_history(daily, DAY, k, vals, applied_df)
+        fast = H.strict_history(daily, DAY, k, vals, applied_df, spec.tombstone)
         hist = fast.limit(0)
         for d in applied:
             snap = daily.where(F.col(DAY) == F.lit(d))
-            hist = H.apply_strict_day(hist, snap, k, vals, dt.datetime(d.year, d.month, d.day)).checkpoint(eager=True)
+            hist = H.apply_strict_day(hist, snap, k, vals, dt.datetime(d.year, d.month, d.day), spec.tombstone).checkpoint(eager=True)
         assert spark_rows(fast) == spark_rows(hist.select(*fast.columns)), entity
 
 
@@ -75,3 +75,28 @@ def test_strict_history_laws(spark):
     last = [d for d in days if d not in bad][-1]
     again = H.apply_strict_day(hist, daily.where(F.col(DAY) == F.lit(last)), k, vals, dt.datetime(last.year, last.month, last.day))
     assert spark_rows(again) == spark_rows(hist)
+
+
+def test_delisted_passport_is_covered_by_no_version(spark):
+    """Listed on the 1st, missing on the 2nd, listed again on the 3rd and 4th."""
+    day = [dt.date(2021, 3, d) for d in (1, 2, 3, 4)]
+    listed = dt.date(2021, 2, 20)
+    rows = [(day[0], "1111111111", listed), (day[2], "1111111111", listed), (day[3], "1111111111", listed)]
+    rows += [(d, "2222222222", None) for d in day[:2]] + [(day[0], "2222222222", None)]
+    daily = spark.createDataFrame(rows, f"{DAY} date, passport_num string, entry_dt date")
+    days = spark.createDataFrame([(d,) for d in day], f"{DAY} date")
+    spec = config.ENTITIES["blacklist"]
+    at = [dt.datetime(2021, 3, d) for d in (1, 2, 3, 4)]
+    expected = {
+        ("1111111111", listed, at[0], at[1], 0),
+        ("1111111111", listed, at[2], dt.datetime(2999, 12, 31), 0),
+        ("2222222222", None, at[0], at[2], 0),
+    }
+    whole = H.strict_history(daily, DAY, spec.strict_key, spec.strict_values, days, spec.tombstone)
+    assert {tuple(r) for r in whole.collect()} == expected
+    step = whole.limit(0)
+    for d, ts in zip(day, at, strict=True):
+        step = H.apply_strict_day(
+            step, daily.where(F.col(DAY) == F.lit(d)), spec.strict_key, spec.strict_values, ts, spec.tombstone
+        )
+    assert {tuple(r) for r in step.collect()} == expected
