@@ -224,8 +224,6 @@ def fraud_amount_guessing(spark: SparkSession, root: str, day: _dt.date = FIRST_
 
 
 def fraud_report_build(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    from pyspark.sql import functions as F
-
     m = _reference_month(spark, root, day)
     return m.report.where(F.to_date("report_dt") == F.lit(day))
 
@@ -305,8 +303,6 @@ def fraud_amount_guessing_strict(spark: SparkSession, root: str, day: _dt.date =
 
 
 def fraud_report_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    from pyspark.sql import functions as F
-
     m = _strict_month(spark, root, day)
     return m.report.where(F.to_date("report_dt") == F.lit(day))
 
