@@ -72,7 +72,10 @@ class ByteBpe:
         self.letters = {b: c for c, b in byte_letters().items()}
         # White space is meant as Unicode has it, without the control characters that Python adds.
         split = split.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
-        self.split = regex.compile(split.replace(r"\S", r"\P{White_Space}"))
+        split = split.replace(r"\S", r"\P{White_Space}")
+        self.split = regex.compile(split)
+        # The same for many words at once, with a null character after each.
+        self.split_many = regex.compile(r"\x00|" + split.replace(r"[^", r"[^\x00"))
         sizes = np.zeros(int(self.numbers.max()) + 1, dtype=np.int64)
         sizes[self.numbers[1:]] = [len(t) for t in tokens]
         by_number = sorted(tokens, key=ranks.get)
@@ -82,25 +85,26 @@ class ByteBpe:
         self.whole: dict[bytes, int] = {}
         spelled = self.model.encode([t.decode("latin-1").translate(self.letters) for t in tokens], num_threads=1)
         self.whole = {t: i + 1 for i, (t, ids) in enumerate(zip(tokens, spelled, strict=True)) if ids != [i + 1]}
-        self.cache = PieceCache(self._encode_words)
+        self.cache = PieceCache(self._encode_words, most=700_000)
 
-    def _merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many each text has."""
-        found = [self.split.findall(t) for t in texts]
-        parts = [part.encode() for own in found for part in own]
+    def _merge(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the parts of a split in a row, and how many each part has."""
+        data = [part.encode() for part in parts]
         # Byte 255 is in no text, so it can keep the parts apart while all are written as letters.
-        lettered = b"\xff".join(parts).decode("latin-1").translate(self.letters).split(self.letters[255])
+        lettered = b"\xff".join(data).decode("latin-1").translate(self.letters).split(self.letters[255])
         ids = self.model.encode(lettered, num_threads=1) if parts else []
-        for i, part in enumerate(parts) if self.whole else ():
+        for i, part in enumerate(data) if self.whole else ():
             if part in self.whole:
                 ids[i] = [self.whole[part]]
-        flat = self.numbers[np.fromiter(chain.from_iterable(ids), dtype=np.int64)]
-        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), dtype=np.int64))])
-        return flat, np.diff(sizes[np.cumsum([0, *map(len, found)])])
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
+        return self.numbers[flat], np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the stretches between spaces; :data:`_UNSURE` for those next to another blank."""
-        flat, lengths = self._merge(words)
+        parts = self.split_many.findall("\0".join(words) + "\0")
+        ends = np.array([i for i, part in enumerate(parts) if part == "\0"])
+        flat, sizes = self._merge([part for part in parts if part != "\0"])
+        lengths = np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends - np.arange(len(ends))], prepend=0)
         unsure = [i for i, w in enumerate(words) if w in ("", " ") or w[w[0] == " "].isspace() or w[-1].isspace()]
         if unsure:
             parts = np.split(flat, np.cumsum(lengths)[:-1])
@@ -124,7 +128,7 @@ class ByteBpe:
         unsure = np.concatenate([[0], np.cumsum(flat == _UNSURE)])[bounds]
         out = [flat[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         for i in np.flatnonzero(np.diff(unsure)):
-            out[i] = self._merge([texts[i]])[0]
+            out[i] = self._merge(self.split.findall(texts[i]))[0]
         return out
 
     def decode(self, ids: np.ndarray) -> bytes:
