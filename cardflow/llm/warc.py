@@ -82,9 +82,10 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01 00:00:00"
     )
     records = facts.join(latest, "content").select(_header(min_bytes).alias("header"), "content")
     records.write.parquet(f"{path}/records")
+    # Compared, not equated, the id is no join key: rows stay dealt by content, as removing repeats needs them.
     owners = rows.select("page_id", "payload", "content").join(
         latest.withColumnRenamed("content", "_content"),
-        (F.col("content") == F.col("_content")) & F.col("page_id").eqNullSafe(F.col("latest")),
+        (F.col("content") == F.col("_content")) & (F.col("latest").isNull() | (F.col("page_id") >= F.col("latest"))),
         "left_semi",
     )
     owners.dropDuplicates(["content"]).select("content", "payload").write.option("compression", "zstd").parquet(
