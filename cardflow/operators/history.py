@@ -282,6 +282,39 @@ def apply_strict_day(
 # ---------------------------------------------------------------------------
 
 
+def applied_rows(daily: DataFrame, day: str, days: Sequence[dt.date]) -> DataFrame:
+    """The rows of ``days``, with the place of their day among these in ``_i``."""
+    calendar = daily.sparkSession.createDataFrame([(d, i) for i, d in enumerate(days)], "_d date, _i int")
+    return daily.join(F.broadcast(calendar), F.col(day) == F.col("_d")).drop("_d")
+
+
+def key_presence(rows: DataFrame, day: str, key: str, spec: EntitySpec, n_days: int) -> DataFrame:
+    """One line per non-null ``key`` of ``rows`` (from :func:`applied_rows`).
+
+    ``_steady`` tells whether the key is on exactly one row of every day from its first
+    to the last, always with the same tracked values.  Most keys are, and such a key has one
+    version: ``_row`` from ``_first`` on.  Arrays hold a key's days, never its rows.
+    """
+    tracked = F.struct(*spec.tracked) if spec.tracked else F.lit(0)
+    seen = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.size(F.collect_set("_i")).alias("_n_days"),
+        F.min("_i").alias("_first_i"),
+        F.min(day).alias("_first"),
+        F.min(tracked).eqNullSafe(F.max(tracked)).alias("_same"),
+        F.min_by(F.struct(*spec.columns), "_i").alias("_row"),
+    )
+    every_day = (F.col("_n") == F.col("_n_days")) & (F.col("_n") == n_days - F.col("_first_i"))
+    return seen.select("_key", "_first", "_row", (every_day & F.col("_same")).alias("_steady"))
+
+
+def steady_versions(presence: DataFrame) -> DataFrame:
+    """The only version of each steady key, open since its first day."""
+    return presence.where("_steady").select(
+        "_row.*", F.col("_first").cast("timestamp_ntz").alias(FROM), open_ts().alias(TO), F.lit(0).alias(FLAG)
+    )
+
+
 def _reference_key_replay(
     cols: list[str], tracked: list[int], new_against_all: bool, tombstone: bool, days: list[dt.date]
 ):
@@ -329,19 +362,22 @@ def _reference_key_replay(
 def reference_history_all_days(daily: DataFrame, spec: EntitySpec, day: str, days: list[dt.date]) -> DataFrame:
     """The reference history after ``days`` (applied in order), built per key in one pass.
 
-    Rows are grouped by the match key; each group (one key, a few rows per
-    day) replays the daily rules in a small pandas function.  Rows whose key
-    is NULL never match anything, so each such row is simply inserted on its
+    Steady keys get their one version from an aggregation.  Only the rows of the others
+    are grouped by key, and each group replays the daily rules in a small pandas function.
+    Rows whose key is NULL never match anything, so each such row is simply inserted on its
     day and, where tombstones apply, tombstoned again on every later day.
     """
     if spec.match_key != spec.close_key:
-        raise ValueError(f"{spec.name}: versions close by another key; use the daily fold")
+        raise ValueError(f"{spec.name}: versions close by another key")
     k = spec.match_key
     cols = list(spec.columns)
-    text = daily.select(F.col(day), *[F.col(c).cast("string").alias(c) for c in cols])
+    rows = applied_rows(daily, day, days)
+    presence = key_presence(rows, day, k, spec, len(days))
+    restless = presence.where("not _steady").select("_key")
+    text = rows.select(F.col(day), *[F.col(c).cast("string").alias(c) for c in cols])
     schema = ", ".join([f"{c} string" for c in cols] + ["_from date", "_close date", "_flag int"])
-    keyed = (
-        text.where(F.col(k).isNotNull())
+    replayed = (
+        text.join(restless, F.col(k) == F.col("_key").cast("string"), "left_semi")
         .groupBy(k)
         .applyInPandas(
             _reference_key_replay(
@@ -354,20 +390,21 @@ def reference_history_all_days(daily: DataFrame, spec: EntitySpec, day: str, day
             schema,
         )
     )
-    applied = daily.sparkSession.createDataFrame([(d,) for d in days], "_d date")
-    nulls = text.where(F.col(k).isNull()).join(F.broadcast(applied), F.col(day) == F.col("_d")).drop("_d")
+    nulls = text.where(F.col(k).isNull())
     null_rows = nulls.select(*cols, F.col(day).alias("_from"), F.lit(None).cast("date").alias("_close"), F.lit(0).alias("_flag"))
     if spec.tombstone:
+        applied = daily.sparkSession.createDataFrame([(d,) for d in days], "_d date")
         later = nulls.join(F.broadcast(applied), F.col("_d") > F.col(day))
         null_rows = null_rows.unionByName(
             later.select(*cols, F.col("_d").alias("_from"), F.lit(None).cast("date").alias("_close"), F.lit(1).alias("_flag"))
         )
-    both = keyed.unionByName(null_rows)
     types = dict(daily.select(*cols).dtypes)
     close = F.col("_close").cast("timestamp_ntz") - F.expr(f"INTERVAL {config.REFERENCE_CLOSE_GAP_SECONDS} SECONDS")
-    return both.select(
-        *[F.col(c).cast(types[c]).alias(c) for c in cols],
-        F.col("_from").cast("timestamp_ntz").alias(FROM),
-        F.coalesce(close, open_ts()).alias(TO),
-        F.col("_flag").cast("int").alias(FLAG),
+    return steady_versions(presence).unionByName(
+        replayed.unionByName(null_rows).select(
+            *[F.col(c).cast(types[c]).alias(c) for c in cols],
+            F.col("_from").cast("timestamp_ntz").alias(FROM),
+            F.coalesce(close, open_ts()).alias(TO),
+            F.col("_flag").cast("int").alias(FLAG),
+        )
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from cardflow import config
 from cardflow.config import EntitySpec
 from cardflow.functions import columns as C
 from cardflow.operators import history as H
-from cardflow.sources.state import StateStore, day_tag
+from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
 DAY = "_day"
@@ -50,40 +49,6 @@ def stage_by_day(store: StateStore, name: str, df: DataFrame, day: str = DAY) ->
     return store.write(name, "staged", df, partition_by=day)
 
 
-@dataclass
-class FoldResult:
-    history: DataFrame
-    failed_days: list[dt.date] = field(default_factory=list)
-
-
-def reference_fold(
-    spark,
-    daily: DataFrame,
-    spec: EntitySpec,
-    store: StateStore,
-    days: list[dt.date] | None = None,
-    history: DataFrame | None = None,
-) -> FoldResult:
-    """Apply each day of ``daily`` (``_day`` + entity columns) under the reference rules.
-
-    Every day's history is written to the store and read back before the
-    next day.  A blacklist day whose file repeats a never-seen passport fails
-    and changes nothing.
-    """
-    staged = stage_by_day(store, f"{spec.name}_input", daily)
-    days = days if days is not None else business_days(staged)
-    hist = history if history is not None else H.empty_history(spark, staged, spec)
-    failed: list[dt.date] = []
-    for day in days:
-        snap = staged.where(F.col(DAY) == F.lit(day)).select(*spec.columns)
-        if spec.fail_on_repeated_new:
-            if H.reference_failed_keys(hist, snap, spec).limit(1).count() > 0:
-                failed.append(day)
-                continue
-        hist = store.write(spec.name, day_tag(day), H.apply_reference_day(hist, snap, spec, day))
-    return FoldResult(hist, failed)
-
-
 def strict_failed_days(daily: DataFrame, spec: EntitySpec) -> DataFrame:
     """Days on which some key has two different rows; the strict load skips them."""
     conflicts = H.strict_conflicts(daily, DAY, spec.strict_key, spec.strict_values)
@@ -103,9 +68,10 @@ def reference_history_job(spark, tables: FeedTables, spec: EntitySpec, store: St
     """The reference history of one entity after all of its days.
 
     Entities that close versions by their own key are replayed key by key in
-    one pass; cards (closed by account) are folded day by day.
+    one pass; cards, closed by account, have a plan of their own.
     """
-    from cardflow.plans.replay import blacklist_failed_days, reference_card_history
+    from cardflow.plans.card_history import reference_card_history
+    from cardflow.plans.replay import blacklist_failed_days
 
     daily = entity_snapshots(tables, spec)
     days = business_days(daily)
@@ -120,8 +86,3 @@ def reference_history_job(spark, tables: FeedTables, spec: EntitySpec, store: St
 def strict_history_job(tables: FeedTables, spec: EntitySpec) -> DataFrame:
     daily = entity_snapshots(tables, spec, strip_card_spaces=True)
     return strict_entity_history(daily, spec)
-
-
-def version_columns(spec: EntitySpec, strict: bool = False) -> list[str]:
-    cols = [spec.strict_key, *spec.strict_values] if strict else list(spec.columns)
-    return [*cols, *config.HISTORY_COLUMNS]

@@ -11,7 +11,7 @@ day:
   twice), because a failed day skips everything;
 * clients, terminals, accounts and the blacklist are replayed key by key
   (``reference_history_all_days``); cards close versions by account, which
-  couples keys, so the card history alone is folded day by day;
+  couples keys, so of the card history the coupled part is folded day by day;
 * report ids run over (day, rule) blocks in order, exactly as appending day
   after day would number them.
 """
@@ -30,8 +30,9 @@ from cardflow.operators import history as H
 from cardflow.operators.history import FROM
 from cardflow.operators.ids import assign_block_ids
 from cardflow.plans import loads, mart, report
-from cardflow.plans.histories import DAY, business_days, entity_snapshots, stage_by_day
-from cardflow.sources.state import StateStore, day_tag
+from cardflow.plans.card_history import reference_card_history
+from cardflow.plans.histories import DAY, business_days, entity_snapshots
+from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
 _RULES = ("blacklisted_passport", "expired_account", "city_change", "amount_guessing")
@@ -83,24 +84,6 @@ def _version_known(prefix_from: str) -> F.Column:
     return F.col(prefix_from) <= F.col(DAY).cast("timestamp_ntz")
 
 
-def reference_card_history(
-    store: StateStore, cards_daily: DataFrame, days: list[dt.date], strip_after_day: bool
-) -> DataFrame:
-    """The card history folded over ``days``, optionally stripping spaces after each day
-    (as the daily run's enrichment step does to the stored card history).
-    """
-    spec = config.CARDS
-    staged = stage_by_day(store, "cards_input", cards_daily)
-    hist = H.empty_history(store.spark, staged, spec)
-    for day in days:
-        snap = staged.where(F.col(DAY) == F.lit(day)).select(*spec.columns)
-        nxt = H.apply_reference_day(hist, snap, spec, day)
-        if strip_after_day:
-            nxt = nxt.withColumn("card_num", C.strip_spaces("card_num"))
-        hist = store.write("cards", day_tag(day), nxt)
-    return hist
-
-
 def reference_month(
     spark: SparkSession,
     tables: FeedTables,
