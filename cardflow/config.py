@@ -37,10 +37,6 @@ CITY_CHANGE_WINDOW_SECONDS = 60 * 60
 AMOUNT_GUESS_WINDOW_SECONDS = 20 * 60
 AMOUNT_GUESS_REJECTS = 3
 
-# Largest number of rows a computed lookup table may have and still be broadcast;
-# beyond it the join shuffles on its equality key instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Layout of event times in feeds and in the report.
 TS_PATTERN = "yyyy-MM-dd HH:mm:ss"
 TS_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -7,8 +7,8 @@ together from three parts that share no account:
 * **steady** cards, on whose accounts nothing ever happens: one version each;
 * **rewritten** cards, only when stored numbers lose their spaces after each day: numbers that
   always arrive with spaces match nothing stored, so every day ends and re-adds them all;
-* the **coupled** rest, folded day by day.  Only open versions meet the next day; closed
-  ones stay where the day that closed them wrote them.
+* the **coupled** rest, replayed number by number until the ends that cards cause on each
+  other's accounts stay the same.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.operators.history import FLAG, FROM, TO
 from cardflow.plans.histories import DAY
-from cardflow.sources.state import StateStore, day_tag
+from cardflow.sources.state import StateStore
 
 _SPEC = config.CARDS
 
@@ -55,21 +55,77 @@ def _rewritten(rows: DataFrame, days: list[dt.date]) -> DataFrame:
     return live.unionByName(gone)
 
 
-def _folded(store: StateStore, rows: DataFrame, days: list[dt.date], strip_after_day: bool) -> DataFrame:
-    """The daily rules applied day after day to the versions still open."""
-    opened = H.empty_history(store.spark, rows, _SPEC)
-    columns, folders = opened.columns, []
-    for day in days:
-        snapshot = rows.where(F.col(DAY) == F.lit(day)).select(*_SPEC.columns)
-        after = H.apply_reference_day(opened, snapshot, _SPEC, day)
-        if strip_after_day:
-            after = after.withColumn("card_num", C.strip_spaces("card_num"))
-        tag = f"run={day_tag(day)}"
-        written = store.write("cards", tag, after.withColumn("_open", F.col(TO) == H.open_ts()), "_open")
-        opened = written.where("_open").select(*columns)
-        folders.append(store.path("cards", tag))
-    reader = store.spark.read.schema(written.schema).option("basePath", f"{store.root}/cards")
-    return reader.parquet(*folders).where("not _open").select(*columns).unionByName(opened)
+def _replay_card(n_days: int):
+    """The daily rules for the rows of one number, given on which days its accounts' versions end.
+
+    Returns its versions and, as rows without a start, the ends that the number itself
+    causes.  The function closes over plain values only.
+    """
+    import pandas as pd
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        by_day, ends = {}, {}
+        for i, card, number, account, known in zip(
+            rows["_i"], rows["card_num"], rows["_number"], rows["account"], rows["_ends"], strict=True
+        ):
+            by_day.setdefault(i, []).append((card is not None and card == number, account))
+            ends[account] = set() if known is None else set(known)
+        number, versions, caused = rows["_number"].iloc[0], [], []
+        for i in range(n_days):
+            today = by_day.get(i, [])
+            current = [v for v in versions if v[2] is None and v[3] == 0]
+            same = [account for matches, account in today if matches]
+            added = [account for matches, account in today if not (matches and current)]
+            gone = [] if same else [v[0] for v in current]
+            moved = [a for a in same for v in current if None not in (a, v[0]) and a != v[0]]
+            own = {a for a in gone + moved if a is not None}
+            caused += [(a, i) for a in own]
+            for v in versions:
+                if v[2] is None and v[0] is not None and (v[0] in own or i in ends[v[0]]):
+                    v[2] = i
+            versions += [[a, i, None, 0] for a in added + moved] + [[a, i, None, 1] for a in gone]
+        out = [(number, *v) for v in versions] + [(None, a, None, i, None) for a, i in caused]
+        table = pd.DataFrame(out, columns=["card_num", "account", "_from", "_end", FLAG])
+        return table.astype({"_from": "Int32", "_end": "Int32", FLAG: "Int32"})
+
+    return run
+
+
+def _coupled(store: StateStore, rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Versions of cards that end each other's through their accounts.
+
+    Every number is replayed by itself, given the days on which versions of its accounts end
+    because of other cards; this yields new such days, and so on until they stay the same.
+    What ends on a day follows from earlier days alone, so this state is unique, and it takes
+    as many rounds as ends cause one another in a row, at most one per day.
+    """
+    ends = rows.select("account", "_i").limit(0)
+    before, turn = None, 0
+    while True:
+        known = ends.groupBy(F.col("account").alias("_a")).agg(F.collect_set("_i").alias("_ends"))
+        result = store.write(
+            "cards",
+            f"round{turn}",
+            rows.join(known, F.col("account") == F.col("_a"), "left")
+            .groupBy("_group")
+            .applyInPandas(
+                _replay_card(len(days)), f"card_num string, account string, _from int, _end int, {FLAG} int"
+            ),
+        )
+        ends = result.where("_from is null").select("account", F.col("_end").alias("_i")).distinct()
+        state = ends.agg(F.count(F.lit(1)), F.sum(F.xxhash64("account", "_i").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before, turn = state, turn + 1
+    dates = F.array(*[F.lit(d) for d in days])
+    gap = F.expr(f"INTERVAL {config.REFERENCE_CLOSE_GAP_SECONDS} SECONDS")
+    return result.where("_from is not null").select(
+        "card_num",
+        "account",
+        F.get(dates, F.col("_from")).cast("timestamp_ntz").alias(FROM),
+        F.coalesce(F.get(dates, F.col("_end")).cast("timestamp_ntz") - gap, H.open_ts()).alias(TO),
+        FLAG,
+    )
 
 
 def reference_card_history(
@@ -104,11 +160,11 @@ def reference_card_history(
     )
     parts.append(H.steady_versions(calm))
 
-    coupled = store.write(
-        "cards_input", "coupled", rows.join(calm, F.col("_number") == F.col("_key"), "left_anti"), partition_by=DAY
-    )
+    # A missing number matches nothing, so each such row is a group of its own.
+    rest = rows.join(calm, F.col("_number") == F.col("_key"), "left_anti")
+    coupled = store.write("cards_input", "coupled", rest.withColumn("_group", F.coalesce("_number", F.uuid())))
     if not coupled.isEmpty():
-        parts.append(_folded(store, coupled, days, strip_after_day))
+        parts.append(_coupled(store, coupled, days))
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)

@@ -98,12 +98,9 @@ class ReferenceRun:
             "mart", tag, mart.reference_mart(st.fact, h["terminals"], h["cards"], h["accounts"], h["clients"])
         )
         m = st.marts[day]
-        found = {
-            "blacklisted_passport": rules.blacklisted_passport(m, h["blacklist"]),
-            "expired_account": rules.expired_account(m, cutoff),
-            "city_change": rules.city_change(m, st.fact, h["terminals"]),
-            "amount_guessing": rules.amount_guessing(m),
-        }
+        dated = {"marts": m, "facts": st.fact}
+        dated = {name: df.withColumn(DAY, F.lit(day)) for name, df in dated.items()}
+        found = {n: f.drop(DAY) for n, f in rules.reference_findings(**dated, histories=h, cutoff=cutoff).items()}
         st.findings[day] = found
         rows = report.build_report(list(found.values()), day, report.max_id(st.report))
         rows = rows.withColumn("report_date", F.lit(day).cast("date"))

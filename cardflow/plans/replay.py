@@ -11,7 +11,7 @@ day:
   twice), because a failed day skips everything;
 * clients, terminals, accounts and the blacklist are replayed key by key
   (``reference_history_all_days``); cards close versions by account, which
-  couples keys, so of the card history the coupled part is folded day by day;
+  couples keys, so they have a plan of their own (``card_history``);
 * report ids run over (day, rule) blocks in order, exactly as appending day
   after day would number them.
 """
@@ -32,6 +32,7 @@ from cardflow.operators.ids import assign_block_ids
 from cardflow.plans import loads, mart, report
 from cardflow.plans.card_history import reference_card_history
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
+from cardflow.plans.rules import reference_findings, version_known
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
@@ -80,10 +81,6 @@ class ReferenceMonth:
         return table.where(F.col(DAY) == F.lit(day)).drop(DAY)
 
 
-def _version_known(prefix_from: str) -> F.Column:
-    return F.col(prefix_from) <= F.col(DAY).cast("timestamp_ntz")
-
-
 def reference_month(
     spark: SparkSession,
     tables: FeedTables,
@@ -131,8 +128,9 @@ def reference_month(
         failed_days.setdefault(d, "transactions: file rejected for null or repeated ids")
 
     marts = store.write("marts", "all", month_distinct_marts(facts, histories), partition_by=DAY)
-    findings = month_findings(marts, facts, histories, cutoff)
-    rep = store.write("report", "all", month_report(findings, days[0] if days else None))
+    findings = reference_findings(marts, facts, histories, cutoff)
+    rows = store.write("findings", "all", report_rows(findings))
+    rep = store.write("report", "all", month_report(rows, days[0] if days else None))
     return ReferenceMonth(histories, facts, marts, findings, rep, days, failed_days)
 
 
@@ -174,8 +172,8 @@ def month_distinct_marts(facts: DataFrame, h: dict[str, DataFrame]) -> DataFrame
         .groupBy(F.col("terminal_id").alias("_terminal"), "terminal_city")
         .agg(F.min(FROM).alias("_t_from"))
     )
-    joined = facts.join(t, (F.col("terminal") == F.col("_terminal")) & _version_known("_t_from"))
-    joined = joined.join(holders, (F.col("card_num") == F.col("_card")) & _version_known("_avail"))
+    joined = facts.join(t, (F.col("terminal") == F.col("_terminal")) & version_known("_t_from"))
+    joined = joined.join(holders, (F.col("card_num") == F.col("_card")) & version_known("_avail"))
     return joined.select(DAY, *mart.REFERENCE_FACT_COLUMNS, *mart.MART_DIMENSION_COLUMNS)
 
 
@@ -183,8 +181,8 @@ def day_full_mart(facts: DataFrame, h: dict[str, DataFrame], day: dt.date) -> Da
     """Day ``day``'s mart with one row per version combination, as the daily run stores it."""
     fact = facts.where(F.col(DAY) == F.lit(day))
     t = h["terminals"].select(F.col("terminal_id").alias("_terminal"), "terminal_city", F.col(FROM).alias("_t_from"))
-    joined = fact.join(t, (F.col("terminal") == F.col("_terminal")) & _version_known("_t_from"))
-    joined = joined.join(_holder_versions(h), (F.col("card_num") == F.col("_card")) & _version_known("_avail"))
+    joined = fact.join(t, (F.col("terminal") == F.col("_terminal")) & version_known("_t_from"))
+    joined = joined.join(_holder_versions(h), (F.col("card_num") == F.col("_card")) & version_known("_avail"))
     return joined.select(*mart.REFERENCE_FACT_COLUMNS, *mart.MART_DIMENSION_COLUMNS)
 
 
@@ -198,14 +196,14 @@ def month_fanout(facts: DataFrame, h: dict[str, DataFrame]) -> DataFrame:
     pairs = facts.select(DAY, "card_num").distinct()
     person = F.struct("client_id", "last_name", "first_name", "patronymic", "passport_num", "phone")
     per_card = (
-        pairs.join(_holder_versions(h), (F.col("card_num") == F.col("_card")) & _version_known("_avail"))
+        pairs.join(_holder_versions(h), (F.col("card_num") == F.col("_card")) & version_known("_avail"))
         .groupBy(DAY, "card_num")
         .agg(F.count(F.lit(1)).alias("_n_h"), F.count_distinct(person).alias("n_client_versions"))
     )
     terminals = facts.select(DAY, "terminal").distinct()
     t = h["terminals"].select(F.col("terminal_id").alias("_terminal"), F.col(FROM).alias("_t_from"))
     per_terminal = (
-        terminals.join(t, (F.col("terminal") == F.col("_terminal")) & _version_known("_t_from"))
+        terminals.join(t, (F.col("terminal") == F.col("_terminal")) & version_known("_t_from"))
         .groupBy(DAY, "terminal")
         .agg(F.count(F.lit(1)).alias("_n_t"))
     )
@@ -222,78 +220,25 @@ def month_fanout(facts: DataFrame, h: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def month_findings(
-    marts: DataFrame, facts: DataFrame, h: dict[str, DataFrame], cutoff: dt.datetime
-) -> dict[str, DataFrame]:
-    """The four reference rules for every day at once, keyed by ``_day``."""
-    from cardflow.plans import rules
-
-    person = [
-        F.col("transaction_date").alias("event_dt"),
-        C.fio_reference("last_name", "first_name", "patronymic").alias("fio"),
-        "phone",
-        "passport_num",
-    ]
-    success = F.col("oper_result") == F.lit(config.RESULT_SUCCESS)
-
-    bl = h["blacklist"].select(F.col("passport_num").alias("_p"), F.col(FROM).alias("_b_from"))
-    r1 = (
-        marts.where(success)
-        .join(bl, (F.col("passport_num") == F.col("_p")) & _version_known("_b_from"), "left_semi")
-        .select(DAY, *person)
-        .distinct()
-    )
-    r2 = (
-        marts.where(success & (F.col("valid_to") < F.lit(cutoff).cast("timestamp_ntz")))
-        .select(DAY, *person)
-        .distinct()
-    )
-    terms = h["terminals"].select(
-        F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("other_city"), F.col(FROM).alias("_t_from")
-    )
-    window = F.expr(f"INTERVAL {config.CITY_CHANGE_WINDOW_SECONDS} SECONDS")
-    last_use = (
-        facts.select(DAY, "card_num", "terminal", C.parse_event_ts("transaction_date").alias("_t2"))
-        .where(F.col("_t2").isNotNull())
-        .join(terms, "terminal")
-        .where(F.col("other_city").isNotNull() & _version_known("_t_from"))
-        .groupBy(F.col(DAY).alias("_ld"), F.col("card_num").alias("_card"), "other_city")
-        .agg(F.max("_t2").alias("_last"))
-    )
-    t1 = marts.withColumn("_t1", C.parse_event_ts("transaction_date")).where(
-        F.col("_t1").isNotNull() & F.col("terminal_city").isNotNull()
-    )
-    r3 = (
-        t1.join(
-            last_use,
-            (F.col(DAY) == F.col("_ld"))
-            & (F.col("card_num") == F.col("_card"))
-            & (F.col("terminal_city") != F.col("other_city"))
-            & (F.col("_last") >= F.col("_t1") - window),
+def report_rows(findings: dict[str, DataFrame]) -> DataFrame:
+    """The findings of all rules together, each labelled and with its rule's place."""
+    parts = [
+        findings[name].select(
+            DAY, "event_dt", "fio", "phone", "passport_num", F.lit(label).alias("event_type"), F.lit(i).alias("_rule")
         )
-        .select(DAY, "card_num", *person, "other_city")
-        .distinct()
-    )
-    r4 = rules.amount_guessing(marts, keys=(DAY,))
-    return {
-        "blacklisted_passport": r1,
-        "expired_account": r2,
-        "city_change": r3,
-        "amount_guessing": r4,
-    }
+        for i, (name, label) in enumerate(zip(_RULES, config.RULE_LABELS, strict=True))
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
 
 
-def month_report(findings: dict[str, DataFrame], first_day: dt.date | None) -> DataFrame:
-    """All days' report rows: ids 1..n in (day, rule) blocks, ``report_dt`` the day's run time."""
-    parts = []
-    for i, (name, label) in enumerate(zip(_RULES, config.RULE_LABELS)):
-        f = findings[name]
-        parts.append(
-            f.select(DAY, "event_dt", "fio", "phone", "passport_num", F.lit(label).alias("event_type"), F.lit(i).alias("_rule"))
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+def month_report(rows: DataFrame, first_day: dt.date | None) -> DataFrame:
+    """All days' report rows: ids 1..n in (day, rule) blocks, ``report_dt`` the day's run time.
+
+    ``rows`` is read twice and should be a stored table.
+    """
     base = F.lit(first_day or dt.date(1970, 1, 1)).cast("date")
     rows = rows.withColumn("_blk", F.datediff(F.col(DAY), base) * F.lit(len(_RULES)) + F.col("_rule"))
     numbered = assign_block_ids(rows, "_blk", ["event_dt", "fio", "phone", "passport_num", "event_type"], F.lit(0).cast("long"))

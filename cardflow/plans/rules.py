@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from cardflow import config
 from cardflow.functions import columns as C
-from cardflow.operators.history import TO
+from cardflow.operators.history import FROM, TO
 from cardflow.operators.sequence import exists_other_in_range, preceding_values
+from cardflow.plans.histories import DAY
 
-PERSON = ("event_dt", "fio", "phone", "passport_num")
-STRICT_FINDING = ("transaction_id", "event_dt", "fio", "phone", "passport_num")
+#: Rows of one card and day that are put in order together.
+CHUNK_ROWS = 4096
 
 
-def _ref_person(df: DataFrame) -> list:
+def _ref_person() -> list:
     return [
         F.col("transaction_date").alias("event_dt"),
         C.fio_reference("last_name", "first_name", "patronymic").alias("fio"),
@@ -45,70 +46,97 @@ def _reject(col: str):
 # ---------------------------------------------------------------------------
 
 
-def blacklisted_passport(mart: DataFrame, blacklist_history: DataFrame) -> DataFrame:
-    """Successful transactions whose passport is in any blacklist history row."""
-    listed = blacklist_history.select("passport_num").where(F.col("passport_num").isNotNull())
-    rows = mart.where(_success()).join(listed, "passport_num", "left_semi")
-    return rows.select(*_ref_person(rows)).distinct()
+# All take the enriched rows of any number of business days, told apart by ``_day``.
 
 
-def expired_account(mart: DataFrame, cutoff: dt.datetime = config.REFERENCE_EXPIRY_CUTOFF) -> DataFrame:
+def version_known(start: str) -> F.Column:
+    """Versions that exist on the business day: those that began no later."""
+    return F.col(start) <= F.col(DAY).cast("timestamp_ntz")
+
+
+def blacklisted_passport(marts: DataFrame, blacklist_history: DataFrame) -> DataFrame:
+    """Successful transactions whose passport is in any blacklist history row of the day."""
+    listed = blacklist_history.select(F.col("passport_num").alias("_p"), F.col(FROM).alias("_b_from"))
+    rows = marts.where(_success()).join(
+        listed, (F.col("passport_num") == F.col("_p")) & version_known("_b_from"), "left_semi"
+    )
+    return rows.select(DAY, *_ref_person()).distinct()
+
+
+def expired_account(marts: DataFrame, cutoff: dt.datetime = config.REFERENCE_EXPIRY_CUTOFF) -> DataFrame:
     """Successful transactions on an account whose ``valid_to`` is before a fixed cutoff."""
-    rows = mart.where(_success() & (F.col("valid_to") < F.lit(cutoff).cast("timestamp_ntz")))
-    return rows.select(*_ref_person(rows)).distinct()
+    rows = marts.where(_success() & (F.col("valid_to") < F.lit(cutoff).cast("timestamp_ntz")))
+    return rows.select(DAY, *_ref_person()).distinct()
 
 
-def city_change(mart: DataFrame, fact: DataFrame, terminal_history: DataFrame) -> DataFrame:
+def city_change(marts: DataFrame, facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
     """Transactions whose card is used in another city from 60 minutes earlier onwards.
 
     The other side is the day's fact joined to every terminal version.  "Some
     use in city X at or after ``t - 60 min``" holds exactly when the card's
     latest use in X does, so that side shrinks to ``max(time)`` per (card,
-    city) before one join on the card.
+    city) before one join on the card.  What is found is dealt anew by time before
+    repeats go, so that a skewed join can be split and no task keeps a whole card.
     """
     window = F.expr(f"INTERVAL {config.CITY_CHANGE_WINDOW_SECONDS} SECONDS")
-    terms = terminal_history.select(F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("other_city"))
+    terminals = terminal_history.select(
+        F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("other_city"), F.col(FROM).alias("_t_from")
+    )
     last_use = (
-        fact.select("card_num", "terminal", C.parse_event_ts("transaction_date").alias("_t2"))
+        facts.select(DAY, "card_num", "terminal", C.parse_event_ts("transaction_date").alias("_t2"))
         .where(F.col("_t2").isNotNull())
-        .join(terms, "terminal")
-        .where(F.col("other_city").isNotNull())
-        .groupBy(F.col("card_num").alias("_card"), "other_city")
+        .join(terminals, "terminal")
+        .where(F.col("other_city").isNotNull() & version_known("_t_from"))
+        .groupBy(F.col(DAY).alias("_ld"), F.col("card_num").alias("_card"), "other_city")
         .agg(F.max("_t2").alias("_last"))
     )
-    t1 = mart.withColumn("_t1", C.parse_event_ts("transaction_date")).where(
+    timed = marts.withColumn("_t1", C.parse_event_ts("transaction_date")).where(
         F.col("_t1").isNotNull() & F.col("terminal_city").isNotNull()
     )
-    pairs = t1.join(
+    pairs = timed.join(
         last_use,
-        (F.col("card_num") == F.col("_card"))
+        (F.col(DAY) == F.col("_ld"))
+        & (F.col("card_num") == F.col("_card"))
         & (F.col("terminal_city") != F.col("other_city"))
         & (F.col("_last") >= F.col("_t1") - window),
     )
-    return pairs.select("card_num", *_ref_person(pairs), "other_city").distinct()
+    found = pairs.select(DAY, "card_num", *_ref_person(), "other_city")
+    return found.repartition(DAY, "card_num", "event_dt").distinct()
+
 
+def _id_chunk() -> F.Column:
+    """The start of ``transaction_id``, long enough to cut a card's day into chunks.
 
-def amount_guessing(mart: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    It runs past what all ids of the card and day (``_low`` to ``_high``) share, by one
+    character for each factor of ten that their ``_rows`` exceed ``CHUNK_ROWS``.
+    """
+    places = F.sequence(F.lit(1), F.greatest(F.length("_low"), F.lit(1)))
+    shared = F.size(F.filter(places, lambda n: F.left("_low", n) == F.left("_high", n)))
+    more = F.ceil(F.log10(F.greatest(F.col("_rows") / CHUNK_ROWS, F.lit(1.0)))).cast("int")
+    return F.left("transaction_id", shared + more)
+
+
+def amount_guessing(marts: DataFrame) -> DataFrame:
     """A success right after three rejects with falling amounts, reference style.
 
     Candidates are rows no later than 20 minutes after the card's latest
     rejected transaction (a per-card maximum, not a pairwise join).  Per card
-    they are ordered by id as text and amounts compare as text.  ``keys``
-    (such as the business day) separate independent runs.
+    they are ordered by id as text and amounts compare as text.  A transaction id
+    has one result per day, which loading the fact makes sure of.
     """
-    keys = list(keys)
     window = F.expr(f"INTERVAL {config.AMOUNT_GUESS_WINDOW_SECONDS} SECONDS")
-    rows = mart.withColumn("amount", C.amount_text("amount")).withColumn(
-        "_t", C.parse_event_ts("transaction_date")
+    rows = (
+        marts.withColumn("amount", C.amount_text("amount"))
+        .withColumn("_t", C.parse_event_ts("transaction_date"))
+        .where(F.col("_t").isNotNull())
     )
-    reject_ids = rows.where(_reject("oper_result")).select(*keys, "transaction_id").distinct()
-    last_reject = (
-        rows.where(F.col("_t").isNotNull())
-        .join(reject_ids, [*keys, "transaction_id"], "left_semi")
-        .groupBy(*keys, F.col("card_num").alias("_card"))
-        .agg(F.max("_t").alias("_last_reject"))
+    cards = rows.groupBy(F.col(DAY).alias("_cd"), F.col("card_num").alias("_card")).agg(
+        F.max(F.when(_reject("oper_result"), F.col("_t"))).alias("_last_reject"),
+        F.min("transaction_id").alias("_low"),
+        F.max("transaction_id").alias("_high"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    cand_cols = [
+    columns = [
         "transaction_id",
         "card_num",
         "amount",
@@ -120,23 +148,16 @@ def amount_guessing(mart: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         "phone",
         "passport_num",
     ]
-    lr = last_reject.select(
-        *[F.col(k).alias(f"_lr_{k}") for k in keys], "_card", "_last_reject"
-    )
-    cond = F.col("card_num") == F.col("_card")
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_lr_{k}"))
-    candidates = rows.where(F.col("_t").isNotNull()).join(lr, cond)
-    candidates = (
-        candidates.where(F.col("_t") <= F.col("_last_reject") + window)
-        .select(*keys, *cand_cols)
-        .distinct()
-        .withColumn("_chunk", F.substring("transaction_id", 1, 8))
-    )
-    order = [F.col(c).asc_nulls_first() for c in cand_cols]
-    seq = preceding_values(
-        candidates, [*keys, "card_num"], order, "_chunk", ["amount", "oper_result"], 3
-    )
+    candidates = rows.join(
+        cards,
+        (F.col(DAY) == F.col("_cd"))
+        & (F.col("card_num") == F.col("_card"))
+        & (F.col("_t") <= F.col("_last_reject") + window),
+    ).select(DAY, *columns, _id_chunk().alias("_chunk"))
+    # Dealt once by chunk: removing repeats and the windows reuse it, and no task keeps a whole card.
+    candidates = candidates.repartition(DAY, "card_num", "_chunk").distinct()
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    seq = preceding_values(candidates, [DAY, "card_num"], order, "_chunk", ["amount", "oper_result"], 3)
     hit = (
         _success()
         & _reject("prev1_oper_result")
@@ -146,8 +167,19 @@ def amount_guessing(mart: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         & (F.col("prev1_amount") < F.col("prev2_amount"))
         & (F.col("prev2_amount") < F.col("prev3_amount"))
     )
-    found = seq.where(hit)
-    return found.select(*keys, "transaction_id", "card_num", *_ref_person(found))
+    return seq.where(hit).select(DAY, "transaction_id", "card_num", *_ref_person())
+
+
+def reference_findings(
+    marts: DataFrame, facts: DataFrame, histories: dict[str, DataFrame], cutoff: dt.datetime
+) -> dict[str, DataFrame]:
+    """The four reference rules in report order, each keyed by ``_day``."""
+    return {
+        "blacklisted_passport": blacklisted_passport(marts, histories["blacklist"]),
+        "expired_account": expired_account(marts, cutoff),
+        "city_change": city_change(marts, facts, histories["terminals"]),
+        "amount_guessing": amount_guessing(marts),
+    }
 
 
 # ---------------------------------------------------------------------------

@@ -156,25 +156,23 @@ def _finding(df: DataFrame) -> DataFrame:
 
 
 def visible_cells(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Copy every row into each (batch, bucket) cell that may look back on it.
+    """Copy every row into each (batch, card, bucket) cell that may look back on it.
 
-    Cell (D, b) holds the rows of batches up to D whose event time falls in
+    Cell (D, c, b) holds card c's rows of batches up to D whose event time falls in
     bucket b or b - 1, once each, and ``_own`` marks batch D's rows of bucket
-    b.  Cells exist only where batch D has rows, so the (batch, bucket) table
-    is bounded by days × buckets with events; it is broadcast when its counted
-    size is within ``config.BROADCAST_ROW_LIMIT`` and joined on the bucket
-    otherwise.
+    b.  Cells exist only where batch D has rows of the card, so a row is copied for later
+    batches only if they bring the same card's rows of about the same time.
     """
     micros = F.unix_micros(F.col("transaction_ts").cast("timestamp"))
     width = bucket_seconds * 1_000_000
     with_b = rows.withColumn("_us", micros).withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-    cells = with_b.select(F.col(BATCH).alias("_cd"), F.col("_b").alias("_cb")).distinct()
-    if cells.count() <= config.BROADCAST_ROW_LIMIT:
-        cells = F.broadcast(cells)
+    cells = with_b.select(F.col(BATCH).alias("_cd"), F.col("card_num").alias("_cc"), F.col("_b").alias("_cb")).distinct()
     spread = with_b.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
     joined = spread.join(
         cells,
-        (F.col("_cb") == F.col("_b") + F.col("_shift")) & (F.col("_cd") >= F.col(BATCH)),
+        (F.col("card_num") == F.col("_cc"))
+        & (F.col("_cb") == F.col("_b") + F.col("_shift"))
+        & (F.col("_cd") >= F.col(BATCH)),
     )
     return joined.withColumn("_own", (F.col("_shift") == 0) & (F.col("_cd") == F.col(BATCH)))
 
@@ -205,8 +203,10 @@ def strict_findings(marts: DataFrame, blacklist: DataFrame) -> dict[str, DataFra
     )
     r2 = marts.where(success & F.col("valid_to").isNotNull() & (F.to_date(ts) > F.to_date("valid_to")))
 
+    columns = [BATCH, "transaction_id", "card_num", "transaction_ts", "last_name", "first_name", "patronymic", "phone", "passport_num"]
+
     # City change: any other non-null city within [ts - 60 min, ts], among visible rows.
-    cells = visible_cells(marts, config.CITY_CHANGE_WINDOW_SECONDS)
+    cells = visible_cells(marts.select(*columns, "terminal_city"), config.CITY_CHANGE_WINDOW_SECONDS)
     w = (
         Window.partitionBy("_cd", "card_num", "_cb")
         .orderBy("_us")
@@ -219,7 +219,7 @@ def strict_findings(marts: DataFrame, blacklist: DataFrame) -> dict[str, DataFra
     )
 
     # Amount guessing: three rejects with falling amounts right before a success, within 20 minutes.
-    cells = visible_cells(marts, config.AMOUNT_GUESS_WINDOW_SECONDS)
+    cells = visible_cells(marts.select(*columns, "amount", "oper_result"), config.AMOUNT_GUESS_WINDOW_SECONDS)
     w = Window.partitionBy("_cd", "card_num", "_cb").orderBy("_us", "transaction_id")
     lagged = cells.select(
         "*",

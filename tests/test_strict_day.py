@@ -107,16 +107,19 @@ def test_failed_day_writes_nothing(spark, setup):
     assert not os.path.exists(_local(run.step_path(day, strict_day.STEPS[0])))
 
 
-def test_rules_equal_without_broadcast(spark, setup, monkeypatch):
-    from cardflow import config
+def test_rules_equal_without_broadcast(spark, setup):
     from cardflow.plans.strict import strict_findings
 
     full = setup[1]
     want = {name: spark_rows(df) for name, df in full.findings.items()}
-    monkeypatch.setattr(config, "BROADCAST_ROW_LIMIT", -1)
-    got = strict_findings(full.marts, full.histories["blacklist"])
-    for name, df in got.items():
-        assert spark_rows(df) == want[name], name
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = strict_findings(full.marts, full.histories["blacklist"])
+        for name, df in got.items():
+            assert spark_rows(df) == want[name], name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_consecutive_days_build_on_published_state(spark, setup):
