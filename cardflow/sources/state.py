@@ -36,12 +36,16 @@ class StateStore:
         table (no files to infer a schema from) reads back as well, and a
         partition column keeps its place.
         """
+        schema = df.schema
+        if partition_by:
+            # Few files per partition value, and several tasks for a large one.
+            df = self.spark.sql(f"SELECT /*+ REBALANCE({partition_by}) */ * FROM {{rows}}", rows=df)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         path = self.path(table, tag)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        return self.spark.read.schema(schema).parquet(path).select(*df.columns)
 
     def read(self, table: str, tag: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table, tag))

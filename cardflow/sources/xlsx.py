@@ -125,11 +125,15 @@ def _decoder(n_columns: int):
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str, n_columns: int, glob: str = "*.xlsx") -> DataFrame:
-    """All workbooks under ``path`` as rows: ``feed_file, row_number, c0 .. c{n-1}`` (text)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+def workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """All workbooks under ``path`` as ``(path, content)``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+
+
+def read_workbooks(files: DataFrame, n_columns: int) -> DataFrame:
+    """The rows of workbooks ``(path, content)``: ``feed_file, row_number, c0 .. c{n-1}`` (text)."""
     schema = ", ".join(["feed_file string", "row_number int"] + [f"c{i} string" for i in range(n_columns)])
-    return files.mapInPandas(_decoder(n_columns), schema)
+    return files.select("path", "content").mapInPandas(_decoder(n_columns), schema)
 
 
 def serial_to_date(text_col) -> F.Column:
@@ -138,9 +142,9 @@ def serial_to_date(text_col) -> F.Column:
     return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)
 
 
-def decode_terminal_workbooks(spark: SparkSession, path: str) -> DataFrame:
+def decode_terminal_workbooks(files: DataFrame) -> DataFrame:
     """Terminal lists: four text columns bound by position, header names ignored."""
-    rows = read_workbooks(spark, path, 4)
+    rows = read_workbooks(files, 4)
     return rows.select(
         F.col("c0").alias("terminal_id"),
         F.col("c1").alias("terminal_type"),
@@ -151,9 +155,9 @@ def decode_terminal_workbooks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def decode_blacklist_workbooks(spark: SparkSession, path: str) -> DataFrame:
+def decode_blacklist_workbooks(files: DataFrame) -> DataFrame:
     """Blacklist files: a date cell then the passport number as text."""
-    rows = read_workbooks(spark, path, 2)
+    rows = read_workbooks(files, 2)
     return rows.select(
         serial_to_date(F.col("c0")).alias("entry_dt"),
         F.col("c1").alias("passport_num"),
