@@ -145,13 +145,12 @@ def apply_reference_day(
 
 
 def strict_conflicts(snapshots: DataFrame, day: str, key: str, values: Sequence[str]) -> DataFrame:
-    """(day, key) pairs with two or more different value rows: such a day fails."""
+    """(day, key) pairs with two or more different value rows and their number: such a day fails."""
     vals = F.struct(*[F.col(v) for v in values])
     return (
         snapshots.groupBy(day, key)
         .agg(F.count_distinct(vals).alias("n_versions"))
         .where(F.col("n_versions") >= 2)
-        .select(day, key)
     )
 
 

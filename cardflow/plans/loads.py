@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from cardflow import config
 from cardflow.functions import columns as C
 
-RAW = ("raw_transaction_date", "raw_amount", "raw_card_num")
-
 
 def files_of_day(feed: DataFrame, day: dt.date) -> DataFrame:
     """All feed rows whose file name carries ``day`` as DDMMYYYY."""
@@ -77,8 +75,12 @@ def reference_fact_load(feed: DataFrame, day: dt.date) -> FactLoad:
 # ---------------------------------------------------------------------------
 
 
+# What tells fact rows apart: an amount written differently is still the same amount.
+FACT_VALUES = ("transaction_id", "transaction_ts", "amount", "card_num", "oper_type", "oper_result", "terminal")
+
+
 def typed_fact_rows(lines: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """Typed fact rows from distinct feed lines, keeping the raw texts for later equality checks."""
+    """Typed fact rows from feed lines, one each."""
     text = C.amount_text("amount")
     batch = F.lit(day).cast("date") if day is not None else F.col("batch_date")
     return lines.select(
@@ -90,52 +92,43 @@ def typed_fact_rows(lines: DataFrame, day: dt.date | None = None) -> DataFrame:
         "oper_type",
         "oper_result",
         "terminal",
-        F.col("transaction_date").alias("raw_transaction_date"),
-        F.col("amount").alias("raw_amount"),
-        F.col("card_num").alias("raw_card_num"),
         batch.alias("batch_date"),
     )
 
 
-def fact_lines(fact: DataFrame) -> DataFrame:
-    """The seven feed columns as written, recovered from stored fact rows."""
-    return fact.select(
-        "transaction_id",
-        F.col("raw_transaction_date").alias("transaction_date"),
-        F.col("raw_amount").alias("amount"),
-        F.col("raw_card_num").alias("card_num"),
-        "oper_type",
-        "oper_result",
-        "terminal",
-    )
+def distinct_fact_rows(rows: DataFrame) -> DataFrame:
+    """Rows of equal values once, in their first batch and with the least amount text there (null last)."""
+    first = F.min(F.struct("batch_date", F.col("amount_text").isNull().alias("_none"), "amount_text"))
+    kept = rows.groupBy(*FACT_VALUES).agg(first.alias("_first"))
+    return kept.select(*FACT_VALUES, "_first.amount_text", "_first.batch_date").select(*STRICT_FACT_COLUMNS)
 
 
-def strict_conflicting_ids(batch_lines: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Ids with two different lines within the batch or against a loaded fact row."""
-    cols = list(config.FEED_COLUMNS)
-    lines = batch_lines.select(*cols)
+def strict_conflicting_ids(batch: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Ids with two different rows within the batch or against a loaded fact row."""
+    rows = batch.select(*FACT_VALUES)
     if loaded is not None:
-        prior = fact_lines(loaded).join(lines.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        lines = lines.unionByName(prior)
-    versions = F.struct(*[F.col(c) for c in cols if c != "transaction_id"])
+        ids = rows.select(F.col("transaction_id").alias("_id")).distinct()
+        same = F.col("transaction_id").eqNullSafe(F.col("_id"))
+        rows = rows.unionByName(loaded.select(*FACT_VALUES).join(ids, same, "left_semi"))
+    versions = F.struct(*[F.col(c) for c in FACT_VALUES if c != "transaction_id"])
     return (
-        lines.groupBy("transaction_id")
+        rows.groupBy("transaction_id")
         .agg(F.count_distinct(versions).alias("n_versions"))
         .where(F.col("n_versions") >= 2)
     )
 
 
 def strict_fact_batch(feed: DataFrame, day: dt.date, loaded: DataFrame | None) -> FactLoad:
-    """Batch ``day`` of the strict fact: all of the day's files, distinct lines, lines
-    already loaded dropped; a conflicting id fails the batch.
+    """Batch ``day`` of the strict fact: all of the day's files, lines of equal values once,
+    those already loaded dropped; a conflicting id fails the batch.
     """
-    lines = files_of_day(feed, day).select(*config.FEED_COLUMNS).distinct()
-    bad = strict_conflicting_ids(lines, loaded)
+    rows = distinct_fact_rows(typed_fact_rows(files_of_day(feed, day), day))
+    bad = strict_conflicting_ids(rows, loaded)
     rejected = bad.limit(1).count() > 0
-    fresh = lines
     if loaded is not None:
-        fresh = lines.join(loaded.select("transaction_id"), "transaction_id", "left_anti")
-    rows = typed_fact_rows(fresh, day)
+        # Without conflicts, a row whose id is loaded equals the loaded row.
+        ids = loaded.select(F.col("transaction_id").alias("_id"))
+        rows = rows.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_anti")
     return FactLoad(rows.limit(0) if rejected else rows, bad, rejected)
 
 
@@ -155,5 +148,5 @@ STRICT_FACT_COLUMNS = (
 def unparsed_rows(batch: DataFrame) -> DataFrame:
     """Rows of a strict batch whose time or amount did not parse (kept, but reported)."""
     return batch.where(
-        F.col("transaction_ts").isNull() | (F.col("raw_amount").isNotNull() & F.col("amount").isNull())
+        F.col("transaction_ts").isNull() | (F.col("amount_text").isNotNull() & F.col("amount").isNull())
     ).select(*STRICT_FACT_COLUMNS)

@@ -125,5 +125,4 @@ def strict_mart(
         & _live("_k_from", "_k_to", ts, known_by)
     )
     joined = joined.join(holders, cond)
-    batch_cols = [c for c in batch.columns if not c.startswith("raw_")]
-    return joined.select(*batch_cols, *MART_DIMENSION_COLUMNS)
+    return joined.select(*batch.columns, *MART_DIMENSION_COLUMNS)

@@ -7,7 +7,7 @@ day or with a row loaded on an earlier applied day (found earliest first).
 Every other output then follows from the applied days in one plan:
 
 * histories are gap-free runs of equal state (``strict_history``);
-* each distinct feed line belongs to the batch of the first applied day that
+* each distinct transaction row belongs to the batch of the first applied day that
   carries it;
 * a batch joins the versions live at each transaction's time as the history
   stood on the batch day;
@@ -19,7 +19,7 @@ Every other output then follows from the applied days in one plan:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,12 +29,12 @@ from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.operators.history import FLAG, FROM, TO
 from cardflow.operators.ids import assign_block_ids
-from cardflow.plans import loads, mart
+from cardflow.plans import failures, loads, mart
+from cardflow.plans.failures import BATCH
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
-BATCH = "batch_date"
 _RULES = ("blacklisted_passport", "expired_account", "city_change", "amount_guessing")
 
 
@@ -46,78 +46,64 @@ class StrictMonth:
     findings: dict[str, DataFrame]
     report: DataFrame
     days: list[dt.date]
-    failed_days: dict[dt.date, str] = field(default_factory=dict)
+    failures: DataFrame
+    failed_days: dict[dt.date, str]
 
     def batch(self, table: DataFrame, day: dt.date) -> DataFrame:
         return table.where(F.col(BATCH) == F.lit(day))
 
 
-def _feed_lines(feed: DataFrame) -> DataFrame:
-    return feed.select(C.feed_date("feed_file").alias(DAY), *config.FEED_COLUMNS).distinct()
+@dataclass
+class StrictFacts:
+    """The fact after a strict month, its days, and every key that made one of them fail."""
 
+    facts: DataFrame
+    days: list[dt.date]
+    failures: DataFrame
+    failed_days: dict[dt.date, str]
 
-def transaction_failed_days(lines: DataFrame, days: list[dt.date], failed: list[dt.date]) -> dict[dt.date, str]:
-    """Days whose transaction batch conflicts, given days already failed for other reasons.
 
-    Only ids with two or more versions over the whole feed can conflict, so
-    the rounds run over those ids alone.  A day with two versions of an id
-    always fails; a version differing from one loaded on an earlier applied
-    day fails the later day, and a failed day loads nothing.
-    """
-    versions = F.struct(*[F.col(c) for c in config.FEED_COLUMNS if c != "transaction_id"])
-    multi = (
-        lines.groupBy("transaction_id").agg(F.count_distinct(versions).alias("_n")).where(F.col("_n") >= 2)
-    )
-    cand = lines.join(multi.select("transaction_id"), "transaction_id", "left_semi").select(
-        DAY, "transaction_id", versions.alias("_v")
+def _dailies(tables: FeedTables) -> dict[str, DataFrame]:
+    return {n: entity_snapshots(tables, s, strip_card_spaces=True) for n, s in config.ENTITIES.items()}
+
+
+def _applied(spark: SparkSession, days: list[dt.date], failed: dict[dt.date, str]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame([(d,) for d in days if d not in failed], f"{DAY} date"))
+
+
+def strict_facts(
+    spark: SparkSession, tables: FeedTables, store: StateStore, through: dt.date | None = None
+) -> StrictFacts:
+    """Find the days that apply up to ``through`` and load their transactions."""
+    dailies = _dailies(tables)
+    all_days = tables.transactions.select(C.feed_date("feed_file").alias(DAY))
+    for df in dailies.values():
+        all_days = all_days.unionByName(df.select(DAY))
+    days = [d for d in business_days(all_days) if through is None or d <= through]
+    run = F.broadcast(spark.createDataFrame([(d,) for d in days], f"{DAY} date"))
+
+    bad = store.write(
+        "failures", "snapshots", failures.snapshot_failures({n: df.join(run, DAY) for n, df in dailies.items()})
     )
-    out: dict[dt.date, str] = {}
-    inside = cand.groupBy(DAY, "transaction_id").agg(F.count_distinct("_v").alias("_n")).where(F.col("_n") >= 2)
-    for (d,) in inside.select(DAY).distinct().collect():
-        if d in days and d not in failed:
-            out[d] = "transactions: an id has two versions within the day"
-    blocked = list(failed) + list(out)
-    while True:
-        later = cand.where(~F.col(DAY).isin(blocked)) if blocked else cand
-        earlier = later.select(F.col(DAY).alias("_ed"), F.col("transaction_id").alias("_eid"), F.col("_v").alias("_ev"))
-        clash = later.join(
-            earlier,
-            (F.col("transaction_id") == F.col("_eid")) & (F.col("_ed") < F.col(DAY)) & (F.col("_ev") != F.col("_v")),
-            "left_semi",
-        )
-        first = clash.agg(F.min(DAY)).collect()[0][0]
-        if first is None or first not in days:
-            return out
-        out[first] = "transactions: an id conflicts with a row loaded earlier"
-        blocked.append(first)
-
-
-def strict_failed_days(tables: FeedTables, days: list[dt.date]) -> dict[dt.date, str]:
-    """All failed days of a strict month, with the load that fails each."""
-    out: dict[dt.date, str] = {}
-    for name, spec in config.ENTITIES.items():
-        daily = entity_snapshots(tables, spec, strip_card_spaces=True)
-        bad = H.strict_conflicts(daily, DAY, spec.strict_key, spec.strict_values).select(DAY).distinct()
-        for (d,) in bad.collect():
-            if d in days:
-                out.setdefault(d, f"{name}: a key has two different rows")
-    out.update(transaction_failed_days(_feed_lines(tables.transactions), days, list(out)))
-    return out
+    failed = [d for (d,) in bad.select(BATCH).distinct().collect()]
+    lines = tables.transactions.withColumn(DAY, C.feed_date("feed_file")).join(run, DAY)
+    rows = loads.typed_fact_rows(lines.withColumnRenamed(DAY, BATCH))
+    bad = store.write("failures", "all", bad.unionByName(failures.transaction_failures(rows, store, failed)))
+    failed_days = failures.failed_loads(bad)
+
+    applied = rows.join(_applied(spark, days, failed_days), F.col(BATCH) == F.col(DAY), "left_semi")
+    facts = store.write("facts", "all", loads.distinct_fact_rows(applied), partition_by=BATCH)
+    return StrictFacts(facts, days, bad, failed_days)
 
 
 def strict_month(
     spark: SparkSession, tables: FeedTables, store: StateStore, through: dt.date | None = None
 ) -> StrictMonth:
     """Every strict daily run from empty state up to ``through`` (default: the last day)."""
-    feed_days = tables.transactions.select(C.feed_date("feed_file").alias(DAY))
-    all_days = feed_days
-    dailies = {n: entity_snapshots(tables, s, strip_card_spaces=True) for n, s in config.ENTITIES.items()}
-    for df in dailies.values():
-        all_days = all_days.unionByName(df.select(DAY))
-    days = [d for d in business_days(all_days) if through is None or d <= through]
-    failed = strict_failed_days(tables, days)
-    applied = [d for d in days if d not in failed]
-    applied_df = F.broadcast(spark.createDataFrame([(d,) for d in applied], f"{DAY} date"))
+    loaded = strict_facts(spark, tables, store, through)
+    facts, days = loaded.facts, loaded.days
+    applied_df = _applied(spark, days, loaded.failed_days)
+    dailies = _dailies(tables)
 
     histories = {
         name: store.write(
@@ -128,10 +114,6 @@ def strict_month(
         for name, spec in config.ENTITIES.items()
     }
 
-    lines = _feed_lines(tables.transactions).join(applied_df, DAY)
-    first = lines.groupBy(*config.FEED_COLUMNS).agg(F.min(DAY).alias(BATCH))
-    facts = store.write("facts", "all", loads.typed_fact_rows(first), partition_by=BATCH)
-
     h = histories
     marts = store.write(
         "marts",
@@ -141,7 +123,7 @@ def strict_month(
     )
     findings = strict_findings(marts, h["blacklist"])
     rep = store.write("report", "all", strict_report(findings, days[0] if days else None))
-    return StrictMonth(histories, facts, marts, findings, rep, days, failed)
+    return StrictMonth(histories, facts, marts, findings, rep, days, loaded.failures, loaded.failed_days)
 
 
 def _finding(df: DataFrame) -> DataFrame:
