@@ -270,10 +270,20 @@ def _strict_month(spark: SparkSession, root: str, through: _dt.date | None):
 
 
 def transaction_feed_load_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    from cardflow.plans.loads import STRICT_FACT_COLUMNS
+    """Batch ``day`` on top of the fact that strict runs leave after the days before it.
 
-    m = _strict_month(spark, root, day)
-    return m.batch(m.facts, day).select(*STRICT_FACT_COLUMNS)
+    Only a transaction id with different rows empties the batch, whatever the other loads of
+    the day do; such ids are written beside it.
+    """
+    from cardflow.plans import failures, loads
+    from cardflow.plans.strict import strict_facts
+
+    store = _store(spark, "strict-fact-load")
+    t = _inputs(spark, root)
+    earlier = strict_facts(spark, t, store, day - _dt.timedelta(days=1))
+    load = loads.strict_fact_batch(t.transactions, day, earlier.facts)
+    store.write("failures", "batch", failures.batch_failures(load.rejected_ids, day))
+    return store.write("fact", "batch", load.rows)
 
 
 def transaction_mart_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:

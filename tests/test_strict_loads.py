@@ -10,11 +10,12 @@ from decimal import Decimal
 
 import pytest
 
+from cardflow import jobs
 from cardflow.plans import loads
 from cardflow.plans.strict import strict_facts
 from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
-from cardflow.sources.tables import FeedTables
+from cardflow.sources.tables import TABLE_NAMES, FeedTables
 
 FIRST, SECOND, THIRD = (dt.date(2021, 3, d) for d in (1, 2, 3))
 
@@ -74,3 +75,17 @@ def test_day_counts_respelled_lines_once(spark, respelled):
     third = loads.strict_fact_batch(respelled.transactions, THIRD, first.rows.unionByName(second.rows))
     assert third.rejected and third.rows.count() == 0
     assert [tuple(r) for r in third.rejected_ids.collect()] == [("b", 2)]
+
+
+@pytest.fixture(scope="module")
+def many_bad_keys(spark):
+    """Thirty clients with two names each, one good transaction and one with two amounts a day later."""
+    people = [(f"c{i:02d}", name, day) for i in range(30) for name in ("One", "Other") for day in (FIRST, SECOND)]
+    return tables(spark, [_line("a", "1,00", FIRST), _line("b", "2,00", SECOND), _line("b", "3,00", SECOND)], people)
+
+
+def test_a_bad_client_leaves_the_transaction_batch(spark, many_bad_keys, tmp_path):
+    t = many_bad_keys
+    for name, df in zip(TABLE_NAMES, (t.transactions, t.terminals, t.blacklist, t.clients, t.accounts, t.cards), strict=True):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert [r.transaction_id for r in jobs.transaction_feed_load_strict(spark, str(tmp_path), FIRST).collect()] == ["a"]
