@@ -18,9 +18,10 @@ exactly as an uninterrupted one.  A day whose commit record exists is
 returned as it stands, so running it again changes nothing.
 
 All of the day's inputs are checked before the first write: a snapshot with
-two different rows for one key, or a transaction id whose line differs
-within the day or from a loaded row, fails the whole day, which then writes
-nothing and names the load and keys.
+two different rows for one key, or a transaction id whose values differ
+within the day or from a loaded row, fails the whole day.  It then changes no
+state and leaves only a table of every failing key of every load
+(``<root>/failures/<tag>``).
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from cardflow import config
 from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.operators.ids import assign_block_ids
-from cardflow.plans import loads, mart, rules
+from cardflow.plans import failures, loads, mart, rules
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
 from cardflow.plans.strict import BATCH, StrictMonth, strict_month
 from cardflow.sources.state import StateStore, day_tag
@@ -48,8 +49,6 @@ REPORT_SCHEMA = (
     "event_type string, report_dt timestamp_ntz"
 )
 STEPS = (*config.ENTITIES, "facts", "marts", "report")
-# Keys named in a failure message; the check itself covers every key.
-_KEYS_SHOWN = 20
 
 
 @dataclass
@@ -71,6 +70,7 @@ class DayOutcome:
     day: dt.date
     report: DataFrame
     failure: str | None = None
+    failures: DataFrame | None = None
 
 
 def empty_state(spark: SparkSession, tables: FeedTables) -> StrictState:
@@ -132,6 +132,9 @@ class StrictDayRun:
     def commit_path(self, day: dt.date) -> str:
         return f"{self.root}/committed/{day_tag(day)}"
 
+    def failures_path(self, day: dt.date) -> str:
+        return f"{self.root}/failures/{day_tag(day)}"
+
     def _complete(self, path: str) -> bool:
         """Whether a write to ``path`` finished: its job commit left the marker."""
         try:
@@ -160,18 +163,13 @@ class StrictDayRun:
         daily = entity_snapshots(self.tables, spec, strip_card_spaces=True)
         return daily.where(F.col(DAY) == F.lit(day))
 
-    def validate(self, day: dt.date) -> tuple[str | None, loads.FactLoad]:
-        """Check all of the day's inputs before any write; the first failing load and its keys."""
-        for name, spec in config.ENTITIES.items():
-            bad = H.strict_conflicts(self._snapshot(name, day), DAY, spec.strict_key, spec.strict_values)
-            keys = [r[0] for r in bad.select(spec.strict_key).limit(_KEYS_SHOWN).collect()]
-            if keys:
-                return f"{name}: a key has two different rows: {keys}", None
+    def validate(self, day: dt.date) -> tuple[DataFrame, loads.FactLoad]:
+        """Check all of the day's inputs before any state is written; all failing keys, as stored."""
+        snapshots = failures.snapshot_failures({name: self._snapshot(name, day) for name in config.ENTITIES})
         batch = loads.strict_fact_batch(self.tables.transactions, day, self.prior.facts)
-        if batch.rejected:
-            ids = [r[0] for r in batch.rejected_ids.select("transaction_id").limit(_KEYS_SHOWN).collect()]
-            return f"transactions: an id conflicts within the day or with a loaded row: {ids}", batch
-        return None, batch
+        found = snapshots.unionByName(failures.batch_failures(batch.rejected_ids, day))
+        found.write.mode("overwrite").parquet(self.failures_path(day))
+        return self.spark.read.schema(found.schema).parquet(self.failures_path(day)), batch
 
     # -- the day ----------------------------------------------------------------
 
@@ -180,9 +178,10 @@ class StrictDayRun:
         run_ts = run_ts or dt.datetime(day.year, day.month, day.day)
         if self.committed(day):
             return DayOutcome(day, self._read_report(day))
-        failure, batch = self.validate(day)
+        bad, batch = self.validate(day)
+        failure = failures.failed_loads(bad).get(day)
         if failure is not None:
-            return DayOutcome(day, self.spark.createDataFrame([], REPORT_SCHEMA), failure)
+            return DayOutcome(day, self.spark.createDataFrame([], REPORT_SCHEMA), failure, bad)
 
         h: dict[str, DataFrame] = {}
         for name, spec in config.ENTITIES.items():

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from cardflow import jobs
-from cardflow.plans import loads
+from cardflow.plans import loads, strict_day
 from cardflow.plans.strict import strict_facts
 from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
@@ -89,3 +89,14 @@ def test_a_bad_client_leaves_the_transaction_batch(spark, many_bad_keys, tmp_pat
     for name, df in zip(TABLE_NAMES, (t.transactions, t.terminals, t.blacklist, t.clients, t.accounts, t.cards), strict=True):
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [r.transaction_id for r in jobs.transaction_feed_load_strict(spark, str(tmp_path), FIRST).collect()] == ["a"]
+
+
+def test_failed_day_keeps_every_key_of_every_load(spark, many_bad_keys):
+    run = strict_day.StrictDayRun(
+        spark, many_bad_keys, new_work_dir(spark, "test-failures"), strict_day.empty_state(spark, many_bad_keys)
+    )
+    outcome = run.run(SECOND)
+    want = {(SECOND, "clients", f"c{i:02d}", 2) for i in range(30)} | {(SECOND, "transactions", "b", 2)}
+    assert {tuple(r) for r in outcome.failures.collect()} == want
+    assert "clients" in outcome.failure and "transactions" in outcome.failure
+    assert not run.committed(SECOND)
