@@ -11,15 +11,23 @@ symbol pairs of the corpus from pairs whose second symbol is drawn at random.  A
 of the corpus is how often each pair occurs, a table of fixed size that Spark sums up over
 all training texts, so training sees every token and takes the same time at any scale.
 
-**Scores.**  One matrix product per task gives the normalised chances of all symbols after
-each other.  A word's chance is that of its symbol, times its chance within the class.  All
-chances, with one unseen word per class, add up to 1.
+One matrix product per task gives the normalised chances of all symbols after each other.  A
+word's chance is that of its symbol, times its chance within the class.
+
+**Word pairs.**  Spark also counts every pair of neighbouring words, of all words of the corpus,
+so what is known grows with it.  The model above is the prior of these counts: ``next``
+follows ``previous`` with the chance ``(again + firsts * prior) / n``, where ``again`` is how often
+the pair occurred after its first time, ``firsts`` how many different pairs begin with
+``previous``, and ``n`` how often it occurs.  First times go to the prior, or each training text
+would vouch for its own pairs.  All chances after a word, with one unseen word per class, add up
+to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +42,10 @@ WORDS, CLASSES = 1535, 512
 SYMBOLS = 1 + WORDS + CLASSES
 #: Words whose counts every task holds; the counts of all others are joined.
 COMMON = 1 << 16
+#: Word pairs that every task holds; all others are joined.
+COMMON_PAIRS = 1 << 17
+#: Stands for the end of a text among the hashes of words.
+END = np.uint64(0x5851F42D4C957F2D)
 WIDTH, STEPS, NOISE = 32, 150, 10
 #: Pull of all vectors towards zero, in pairs; it matters where the corpus is small.
 PRIOR = 4.0
@@ -49,6 +61,16 @@ class Lexicon:
     class_log_total: np.ndarray
     log_total: float
     n_tokens: int
+    n_texts: int
+    #: How often pairs starting with each common word occurred again.
+    again: np.ndarray
+
+    @cached_property
+    def counts_of_symbols(self) -> np.ndarray:
+        """The counts of the words that are symbols of their own, by symbol."""
+        out = np.zeros(1 + WORDS, dtype=np.int64)
+        out[self.symbols] = self.counts
+        return out
 
     def look_up(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Each word's index among the common words (-1: none) and its symbol."""
@@ -77,6 +99,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c) for c in columns], ["word", "class", "n"])
 
 
+def _neighbours(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each word or end of text and of what comes before it."""
+    ends = block.bounds[1:] + np.arange(block.n_rows)
+    line = np.full(len(block.hashes) + block.n_rows, END)
+    inside = np.ones(len(line), dtype=bool)
+    inside[ends] = False
+    line[inside] = block.hashes
+    return np.concatenate([[END], line[:-1]]), line
+
+
+def _pair_keys(previous: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """One hash for each pair; ``_pair_key`` is the same in Spark."""
+    return ((previous << np.uint64(1)) | (previous >> np.uint64(63))) ^ following
+
+
+def _pair_key(previous: str, following: str) -> Column:
+    turned = F.shiftleft(previous, 1).bitwiseOR(F.shiftrightunsigned(previous, 63))
+    return turned.bitwiseXOR(F.col(following))
+
+
+def _count_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch.column(0), most=1 << 23, lower=True):
+            previous, following = _neighbours(block)
+            _, first, n = np.unique(_pair_keys(previous, following), return_index=True, return_counts=True)
+            columns = [previous[first].view(np.int64), following[first].view(np.int64), n.astype(np.int64)]
+            yield pa.record_batch([pa.array(c) for c in columns], ["previous", "following", "n"])
+
+
 def _symbol_rows(block: Block, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of a block with the end of each text, where the ends are, and common indexes."""
     at, symbols = lexicon.look_up(block)
@@ -173,15 +224,17 @@ def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def _score(lexicon: Lexicon, model: LogBilinear):
-    """For each text a row with what common words and the model say about it, and a row for
-    each distinct other word in it, whose count is still to be joined."""
+def _score(lexicon: Lexicon, model: LogBilinear, pair_keys: np.ndarray, pair_gains: np.ndarray):
+    """For each text a row with what common words, common pairs and the model say about it, and a
+    row for each distinct other word and each other pair in it, whose counts are still to be joined."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chances = model.log10_chances()
         within = np.concatenate([np.zeros(1 + WORDS), -lexicon.class_log_total])
         counted = np.log10(np.append(lexicon.counts, 0) + 0.5)
         counted[-1] = 0.0  # of words that are not common: joined later
+        led = np.append(np.log10(1 - lexicon.again / lexicon.counts), 0.0)
+        end_count = np.log10(lexicon.n_texts + 0.5)
         for batch in batches:
             text_hashes = batch.column(1).to_numpy().view(np.uint64)
             for block in blocks(batch.column(2), lower=True):
@@ -189,6 +242,17 @@ def _score(lexicon: Lexicon, model: LogBilinear):
                 said = chances[np.concatenate([[0], line[:-1]]), line] + within[line]
                 words = np.delete(line, ends)
                 log_counts = counted[common]
+                # The prior of each token, for each time that its word occurs.
+                prior = said.astype(np.float64)
+                prior[ends] -= end_count
+                own_symbol = np.flatnonzero((line > 0) & (line <= WORDS))
+                prior[own_symbol] -= np.log10(lexicon.counts_of_symbols[line[own_symbol]] + 0.5)
+                keys = _pair_keys(*_neighbours(block))
+                at = np.minimum(np.searchsorted(pair_keys, keys), len(pair_keys) - 1)
+                held = pair_keys[at] == keys
+                gained = np.where(held, np.log10(1 + pair_gains[at] / 10.0**prior), 0.0)
+                open_pairs = np.flatnonzero(~held)
+                pair_rows = np.searchsorted(ends, open_pairs)
                 rare = np.flatnonzero(common < 0)
                 rare = rare[np.lexsort((block.hashes[rare], block.rows[rare]))]
                 new = np.ones(len(rare), dtype=bool)
@@ -196,13 +260,14 @@ def _score(lexicon: Lexicon, model: LogBilinear):
                 first = np.flatnonzero(new)
                 texts = np.arange(block.n_rows)
                 own = mix(text_hashes[block.first_row + texts])  # any value that spreads the rows
-                rows = pa.array(block.first_row + np.concatenate([texts, block.rows[rare[first]]]))
-                padding = np.zeros(len(first), dtype=np.int64)
+                rows = pa.array(block.first_row + np.concatenate([texts, block.rows[rare[first]], pair_rows]))
+                padding = np.zeros(len(first) + len(open_pairs), dtype=np.int64)
+                no_pairs = np.zeros(len(open_pairs), dtype=np.int64)
                 columns = {
                     "doc_id": batch.column(0).take(rows),
                     "text_hash": batch.column(1).take(rows),
-                    "word": np.concatenate([own, block.hashes[rare[first]]]).view(np.int64),
-                    "times": np.concatenate([0 * texts, np.diff(np.append(first, len(rare)))]),
+                    "word": np.concatenate([own, block.hashes[rare[first]], keys[open_pairs]]).view(np.int64),
+                    "times": np.concatenate([0 * texts, np.diff(np.append(first, len(rare))), no_pairs]),
                     "n_texts": np.concatenate([0 * texts + 1, padding]),
                     "n_tokens": np.concatenate([np.diff(block.bounds) + 1, padding]),
                     "n_known": np.concatenate([_row_sums(common >= 0, block.bounds), padding]),
@@ -210,10 +275,15 @@ def _score(lexicon: Lexicon, model: LogBilinear):
                     "model": np.concatenate(
                         [
                             _row_sums(said, np.concatenate([[0], ends + 1]))
-                            + _row_sums(np.where(words > WORDS, log_counts, 0.0), block.bounds),
+                            + _row_sums(gained, np.concatenate([[0], ends + 1]))
+                            + _row_sums(np.where(words > WORDS, log_counts, 0.0) + led[common], block.bounds),
                             padding,
                         ]
                     ),
+                    "prior": pa.array(
+                        np.concatenate([np.zeros(len(texts) + len(first)), prior[open_pairs]]),
+                        mask=np.arange(len(rows)) < len(texts) + len(first),
+                    ),
                 }
                 yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
@@ -240,9 +310,31 @@ def _lexicon(words: DataFrame, n_texts: int) -> Lexicon:
         np.log10(totals),
         float(np.log10(n + 0.5 * (distinct + 1))),
         n,
+        n_texts,
+        top["again"].to_numpy()[order],
     )
 
 
+def _repeated_pairs(training: DataFrame) -> DataFrame:
+    """How often each pair of neighbours occurred again after its first time."""
+    pairs = training.mapInArrow(_count_word_pairs, "previous long, following long, n long")
+    counts = pairs.groupBy("previous", "following").agg(F.sum("n").alias("n")).where("n >= 2")
+    return stored(counts.select("previous", "following", (F.col("n") - 1).alias("again")), "pairs")
+
+
+def _pair_gains(pairs: DataFrame, words: DataFrame, n_texts: int, after_end: int) -> DataFrame:
+    """For each pair its repeats, by the occurrences of its second word and the firsts of its first."""
+    # Common words are in many pairs: their counts go to the pairs, not the pairs to them.
+    end = words.sparkSession.createDataFrame([(int(END.view(np.int64)), n_texts, after_end)], "word long, n long, again long")
+    common = words.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n", "again").unionByName(end)
+    for side, value in (("following", F.col("n") + 0.5), ("previous", F.col("n") - F.col("again"))):
+        near, far = (t.select(F.col("word").alias(side), value.alias(f"{side}_n")) for t in (common, words))
+        rest = pairs.join(F.broadcast(near), side, "left_anti").join(far, side)
+        pairs = pairs.join(F.broadcast(near), side).unionByName(rest)
+    gain = F.col("again") / (F.col("following_n") * F.col("previous_n"))
+    return pairs.select(_pair_key("previous", "following").alias("word"), gain.alias("gain"), "again")
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of all texts, under unigrams and under the trained model.
 
@@ -265,6 +357,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         "words",
     )
     n_texts = training.count()
+    repeated = _repeated_pairs(training)
+    led = repeated.groupBy(F.col("previous").alias("word")).agg(F.sum("again").alias("again"))
+    words = stored(words.join(led, "word", "left").withColumn("again", F.coalesce("again", F.lit(0))), "words")
+    after_end = repeated.where(F.col("previous") == int(END.view(np.int64))).agg(F.sum("again")).first()[0] or 0
+    gains = stored(_pair_gains(repeated, words, n_texts, after_end), "gains")
     lexicon = _lexicon(words, n_texts)
     pairs = np.zeros((SYMBOLS, SYMBOLS), dtype=np.int64)
     summed = (
@@ -274,7 +371,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     for previous, counts in summed.toLocalIterator():
         pairs[previous] = np.frombuffer(counts, dtype="<i8")
-    shared = spark.sparkContext.broadcast((lexicon, train(pairs)))
+    common = gains.orderBy(F.desc("again"), "word").limit(COMMON_PAIRS).select("word", "gain").toPandas()
+    keys = np.append(common["word"].to_numpy(dtype=np.int64).view(np.uint64), END)  # never empty
+    order = np.argsort(keys)
+    held = keys[order], np.append(common["gain"].to_numpy(dtype=np.float64), 0.0)[order]
+    shared = spark.sparkContext.broadcast((lexicon, train(pairs), *held))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _score(*shared.value)(batches)
@@ -282,17 +383,27 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     rows = texts.select(F.struct("doc_id", "held_out").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         score,
         "doc_id struct<doc_id: long, held_out: boolean>, text_hash long, word long, times long, n_texts long, "
-        "n_tokens long, n_known long, base double, model double",
+        "n_tokens long, n_known long, base double, model double, prior double",
+    )
+    seen, again = F.coalesce("n", F.lit(0)), F.coalesce("again", F.lit(0))
+    counts = words.select("word", "n", "again", F.lit(None).cast("double").alias("gain")).unionByName(
+        gains.select("word", F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("again"), "gain")
     )
-    seen = F.coalesce("n", F.lit(0))
-    joined = rows.join(words.select("word", "n"), "word", "left").withColumns(
-        {"rest": F.col("times") * F.log10(seen + 0.5), "known_rest": F.when(seen > 0, F.col("times")).otherwise(0)}
+    # A pair that did not occur again adds nothing.
+    joined = rows.join(counts, "word", "left").where("prior is null or gain is not null").withColumns(
+        {
+            "rest": F.col("times") * F.log10(seen + 0.5),
+            "led": F.when(seen > 0, F.col("times") * F.log10(1 - again / seen)).otherwise(0.0),
+            "gained": F.coalesce(F.log10(1 + F.col("gain") / F.pow(F.lit(10.0), "prior")), F.lit(0.0)),
+            "known_rest": F.when(seen > 0, F.col("times")).otherwise(0),
+        }
     )
     sums = joined.groupBy("doc_id.doc_id", "doc_id.held_out", "text_hash").agg(
-        *(F.sum(c).alias(c) for c in ("n_texts", "n_tokens", "n_known", "base", "model", "rest", "known_rest"))
+        *(F.sum(c).alias(c) for c in ("n_texts", "n_tokens", "n_known", "base", "model", "rest", "led", "gained", "known_rest"))
     )
     end = float(np.log10(n_texts + 0.5))
-    each = {c: F.col(c) / F.col("n_texts") for c in ("n_tokens", "n_known", "base", "model", "rest", "known_rest")}
+    each = {c: F.col(c) / F.col("n_texts") for c in ("n_tokens", "n_known", "base", "model", "rest", "led", "gained", "known_rest")}
+    start = float(np.log10(1 - after_end / max(n_texts, 1)))
     return (
         sums.withColumns(each)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_texts"))))
@@ -303,7 +414,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             (F.col("n_known") + F.col("known_rest") + (1 if n_texts else 0)).cast("long").alias("n_known"),
             F.lit(lexicon.n_tokens).cast("long").alias("train_tokens"),
             (F.col("base") + F.col("rest") + end - F.col("n_tokens") * lexicon.log_total).alias("base_score"),
-            (F.col("model") + F.col("rest")).alias("score"),
+            (F.col("model") + F.col("rest") + F.col("led") + F.col("gained") + start).alias("score"),
         )
     )
 

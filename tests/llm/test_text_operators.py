@@ -190,6 +190,17 @@ def test_model_is_normalised_and_beats_single_words():
     assert (pairs * chances).sum() > 0.6 * (pairs * share).sum()
 
 
+def test_pairs_of_rare_words_are_learned(spark):
+    """Made-up words, all rare and of one ending, that differ only in what they follow."""
+    common = [" ".join(f"w{i}" for i in range(at, at + 100)) for at in range(0, 2000, 100)] * 5
+    pairs = [f"first{i}zzz second{i}zzz" for i in range(20)] * 3
+    asked = ["first1zzz second1zzz", "first1zzz second2zzz"]
+    texts = [(i, t, i < 2) for i, t in enumerate(asked + common + pairs)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, asked boolean")
+    seen, unseen = (r.score for r in lm.score_documents(docs, F.col("asked")).where("doc_id < 2").orderBy("doc_id").collect())
+    assert seen > unseen + 0.5
+
+
 def test_unigram_scores(docs, rows):
     found = lm.score_documents(docs, F.col("doc_id") % 5 == 1).collect()
     lines = [(r[0], [*(w.lower() for w in _words(r[1])), None]) for r in rows]
