@@ -7,12 +7,18 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.plans import features, feeds, snapshots
 from cardflow.session import configure
-from cardflow.sources.tables import TABLE_NAMES, read_feed_tables
+from cardflow.sources.tables import TABLE_NAMES, FeedTables, read_feed_tables
+
+if TYPE_CHECKING:
+    from cardflow.plans.strict import StrictMonth
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -155,8 +161,6 @@ def blacklist_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference daily runs ----------------------------------------------------
 
-import datetime as _dt
-
 FIRST_DAY = _dt.date(2021, 3, 1)
 
 _months: dict = {}
@@ -273,7 +277,7 @@ def transaction_feed_load_strict(spark: SparkSession, root: str, day: _dt.date =
     """Batch ``day`` on top of the fact that strict runs leave after the days before it.
 
     Only a transaction id with different rows empties the batch, whatever the other loads of
-    the day do; such ids are written beside it.
+    the day do; such ids are written beside it, as are rows whose time or amount can't be read.
     """
     from cardflow.plans import failures, loads
     from cardflow.plans.strict import strict_facts
@@ -283,17 +287,25 @@ def transaction_feed_load_strict(spark: SparkSession, root: str, day: _dt.date =
     earlier = strict_facts(spark, t, store, day - _dt.timedelta(days=1))
     load = loads.strict_fact_batch(t.transactions, day, earlier.facts)
     store.write("failures", "batch", failures.batch_failures(load.rejected_ids, day))
-    return store.write("fact", "batch", load.rows)
+    store.write("failures", "unparsed", loads.unparsed_rows(load.rows))
+    return store.write("fact", "batch", load.rows, partition_by="batch_date")
+
+
+def _strict_batch(spark: SparkSession, root: str, day: _dt.date) -> tuple[DataFrame, DataFrame]:
+    from cardflow.plans.strict import batch_on_month
+
+    return batch_on_month(_strict_month(spark, root, day), _inputs(spark, root), day)
 
 
 def transaction_mart_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    m = _strict_month(spark, root, day)
-    return m.batch(m.marts, day)
+    """Batch ``day`` enriched, also when only another load of the day fails."""
+    return _store(spark, "strict-mart").write("marts", "batch", _strict_batch(spark, root, day)[0], "batch_date")
 
 
 def _strict_finding(spark: SparkSession, root: str, day: _dt.date, rule: str) -> DataFrame:
-    m = _strict_month(spark, root, day)
-    return m.batch(m.findings[rule], day).drop("batch_date")
+    from cardflow.plans.strict import findings_of
+
+    return findings_of(_strict_batch(spark, root, day)[1], rule).drop("batch_date")
 
 
 def fraud_blacklisted_passport_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
@@ -313,12 +325,19 @@ def fraud_amount_guessing_strict(spark: SparkSession, root: str, day: _dt.date =
 
 
 def fraud_report_build_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
+    """The report rows of batch ``day``, also when only another load of the day fails."""
+    from cardflow.plans import strict
+
     m = _strict_month(spark, root, day)
-    return m.report.where(F.to_date("report_dt") == F.lit(day))
+    if day not in m.failed_days:
+        return daily_etl_run_strict(spark, root, day)
+    flagged = strict.batch_on_month(m, _inputs(spark, root), day)[1]
+    return _store(spark, "strict-report").write("report", "batch", strict.strict_report(flagged, strict.last_id(m.report)))
 
 
 def daily_etl_run_strict(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    return fraud_report_build_strict(spark, root, day)
+    """The report rows of ``day``; none if any of its loads fails."""
+    return _strict_month(spark, root, day).report.where(F.to_date("report_dt") == F.lit(day))
 
 
 def strict_day_on_state(spark: SparkSession, root: str, state_root: str, day: _dt.date) -> DataFrame:
@@ -333,6 +352,33 @@ def strict_day_on_state(spark: SparkSession, root: str, state_root: str, day: _d
     return strict_day.run_day_on_stored_state(spark, _inputs(spark, root), state_root, day).report
 
 
+def load_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every key that makes a load of a strict day fail, over all days."""
+    return _strict_month(spark, root, None).failures
+
+
+def publish_strict_month(spark: SparkSession, root: str, state_root: str) -> StrictMonth:
+    """Run all strict days and publish what they leave as a version of the tables below ``state_root``."""
+    from cardflow.plans.correction import publish_days
+    from cardflow.sources.versions import VersionedTables
+
+    month = _strict_month(spark, root, None)
+    publish_days(VersionedTables(spark, state_root), month)
+    return month
+
+
+def correct_strict_day(spark: SparkSession, tables: FeedTables, state_root: str, day: _dt.date) -> DataFrame:
+    """Load ``day`` again from its corrected files and bring the tables below ``state_root`` up to date.
+
+    ``tables`` are all deliveries with the corrected files in place.  Returns the whole report.
+    """
+    from cardflow.plans.correction import correct_day
+    from cardflow.sources.versions import VersionedTables
+
+    configure(spark)
+    return correct_day(spark, tables, VersionedTables(spark, state_root), _store(spark, "correction"), day)
+
+
 def month_replay_run_strict(spark: SparkSession, root: str) -> DataFrame:
     return _strict_month(spark, root, None).report
 

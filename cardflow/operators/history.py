@@ -222,6 +222,46 @@ def strict_history(
     return versions if tombstone else versions.where(F.col(FLAG) == 0)
 
 
+def strict_history_before(history: DataFrame, day: dt.date) -> DataFrame:
+    """A strict history as it stood before ``day`` was applied: later versions are gone, and
+    versions that ended later are open again.
+    """
+    start = F.lit(day).cast("timestamp_ntz")
+    end = F.when(F.col(TO) < start, F.col(TO)).otherwise(open_ts())
+    return history.where(F.col(FROM) < start).withColumn(TO, end)
+
+
+def continued_strict_history(
+    history: DataFrame,
+    snapshots: DataFrame,
+    day: str,
+    key: str,
+    values: Sequence[str],
+    days: DataFrame,
+    tombstone: bool = True,
+) -> DataFrame:
+    """``history`` after applying every day in ``days``, all later than what it holds.
+
+    Takes the same arguments as :func:`strict_history` and gives what that would have given over
+    all days, but reads the snapshots of ``days`` only.  The open versions stand in for the
+    days before: their live rows act as one more snapshot, from which the new days go on.
+    """
+    values = list(values)
+    opened = history.where(F.col(TO) == open_ts())
+    start = F.lit(dt.date(1900, 1, 1))
+    before = opened.where(F.col(FLAG) == 0).select(start.alias(day), key, *values)
+    all_days = days.select(day).unionByName(history.sparkSession.range(1).select(start.alias(day)))
+    run = strict_history(snapshots.select(day, key, *values).unionByName(before), day, key, values, all_days)
+    later = run.where(F.col(FROM) > start.cast("timestamp_ntz"))
+    columns = [key, *values, FROM, FLAG]
+    w = Window.partitionBy(key).orderBy(FROM)
+    versions = opened.select(*columns).unionByName(later.select(*columns)).select(
+        key, *values, FROM, F.coalesce(F.lead(FROM).over(w), open_ts()).alias(TO), FLAG
+    )
+    kept = versions if tombstone else versions.where(F.col(FLAG) == 0)
+    return history.where(F.col(TO) != open_ts()).select(*versions.columns).unionByName(kept)
+
+
 def apply_strict_day(
     history: DataFrame,
     snapshot: DataFrame,

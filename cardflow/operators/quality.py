@@ -30,11 +30,3 @@ def repeated_keys(
         aggs.append(expr.alias(name))
     return df.groupBy(*key_cols).agg(*aggs).where(F.col("n_rows") >= 2)
 
-
-def conflicting_keys(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Keys with two or more different value rows (after equal rows count once)."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.count_distinct(F.struct(*[F.col(v) for v in values])).alias("n_versions"))
-        .where(F.col("n_versions") >= 2)
-    )

@@ -118,6 +118,12 @@ def strict_conflicting_ids(batch: DataFrame, loaded: DataFrame | None) -> DataFr
     )
 
 
+def without_loaded(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows that are not in the fact yet.  Without conflicts, a row whose id is loaded equals the loaded row."""
+    ids = loaded.select(F.col("transaction_id").alias("_id"))
+    return rows.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_anti")
+
+
 def strict_fact_batch(feed: DataFrame, day: dt.date, loaded: DataFrame | None) -> FactLoad:
     """Batch ``day`` of the strict fact: all of the day's files, lines of equal values once,
     those already loaded dropped; a conflicting id fails the batch.
@@ -126,9 +132,7 @@ def strict_fact_batch(feed: DataFrame, day: dt.date, loaded: DataFrame | None) -
     bad = strict_conflicting_ids(rows, loaded)
     rejected = bad.limit(1).count() > 0
     if loaded is not None:
-        # Without conflicts, a row whose id is loaded equals the loaded row.
-        ids = loaded.select(F.col("transaction_id").alias("_id"))
-        rows = rows.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_anti")
+        rows = without_loaded(rows, loaded)
     return FactLoad(rows.limit(0) if rejected else rows, bad, rejected)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.history import FLAG, FROM, TO
@@ -35,30 +35,25 @@ def _card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame, ver
     """Card → account → client, joined on the dimension side before meeting the fact.
 
     The fact then shuffles once, on the card number, instead of once per
-    dimension.  With ``versions`` the three validity intervals are kept for a
-    point-in-time filter.
+    dimension.  With ``versions`` only versions that were valid together are joined, and
+    ``_from`` and ``_to`` bound the time they share.
     """
-    c = cards.select(
-        F.col("card_num").alias("_card"),
-        F.col("account"),
-        *([F.col(FROM).alias("_c_from"), F.col(TO).alias("_c_to")] if versions else []),
-    )
-    a = accounts.select(
-        F.col("account"),
-        "valid_to",
-        "client",
-        *([F.col(FROM).alias("_a_from"), F.col(TO).alias("_a_to")] if versions else []),
-    )
-    k = clients.select(
-        F.col("client_id"),
-        "last_name",
-        "first_name",
-        "patronymic",
-        "passport_num",
-        "phone",
-        *([F.col(FROM).alias("_k_from"), F.col(TO).alias("_k_to")] if versions else []),
-    )
-    return c.join(a, "account").join(k, F.col("client") == F.col("client_id"))
+
+    def part(df: DataFrame, *columns, prefix: str) -> DataFrame:
+        span = [F.col(FROM).alias(f"{prefix}_from"), F.col(TO).alias(f"{prefix}_to")] if versions else []
+        return df.select(*columns, *span)
+
+    c = part(cards, F.col("card_num").alias("_card"), "account", prefix="_c")
+    a = part(accounts, F.col("account").alias("_a_account"), "valid_to", "client", prefix="_a")
+    names = ("last_name", "first_name", "patronymic", "passport_num", "phone")
+    k = part(clients, "client_id", *names, prefix="_k")
+    with_account, with_client = F.col("account") == F.col("_a_account"), F.col("client") == F.col("client_id")
+    if not versions:
+        return c.join(a, with_account).join(k, with_client)
+    ca = c.join(a, with_account & (F.col("_c_from") < F.col("_a_to")) & (F.col("_a_from") < F.col("_c_to")))
+    ca = ca.withColumns({"_ca_from": F.greatest("_c_from", "_a_from"), "_ca_to": F.least("_c_to", "_a_to")})
+    cak = ca.join(k, with_client & (F.col("_ca_from") < F.col("_k_to")) & (F.col("_k_from") < F.col("_ca_to")))
+    return cak.withColumns({"_from": F.greatest("_ca_from", "_k_from"), "_to": F.least("_ca_to", "_k_to")})
 
 
 def reference_mart(
@@ -83,14 +78,6 @@ def live(df: DataFrame) -> DataFrame:
     return df.where(F.col(FLAG) == 0)
 
 
-def _live(frm: str, to: str, ts: Column, known_by: Column | None) -> Column:
-    """A version valid at ``ts``; with ``known_by`` only as the history stood on that day."""
-    cond = (F.col(frm) <= ts) & (ts < F.col(to))
-    if known_by is not None:
-        cond = (F.col(frm) <= ts) & (F.col(frm) <= known_by) & ((ts < F.col(to)) | (F.col(to) > known_by))
-    return cond
-
-
 def strict_mart(
     batch: DataFrame,
     terminals: DataFrame,
@@ -106,7 +93,8 @@ def strict_mart(
     what was known on the batch day counts, as if the run had happened then.
     """
     ts = F.col("transaction_ts")
-    known_by = F.col("batch_date").cast("timestamp_ntz") if as_of_batch_day else None
+    # A version known on the batch day ended before the event only if it had ended by that day.
+    moment = F.least(ts, F.col("batch_date").cast("timestamp_ntz")) if as_of_batch_day else ts
     holders = _card_holders(live(cards), live(accounts), live(clients), versions=True)
     t = live(terminals).select(
         F.col("terminal_id").alias("_terminal"),
@@ -114,15 +102,10 @@ def strict_mart(
         F.col(FROM).alias("_t_from"),
         F.col(TO).alias("_t_to"),
     )
-    rows = batch.where(ts.isNotNull())
+    rows = batch.where(ts.isNotNull()).withColumn("_at", moment)
+    at = F.col("_at")
     joined = rows.join(
-        t, (F.col("terminal") == F.col("_terminal")) & _live("_t_from", "_t_to", ts, known_by)
-    )
-    cond = (
-        (F.col("card_num") == F.col("_card"))
-        & _live("_c_from", "_c_to", ts, known_by)
-        & _live("_a_from", "_a_to", ts, known_by)
-        & _live("_k_from", "_k_to", ts, known_by)
+        t, (F.col("terminal") == F.col("_terminal")) & (F.col("_t_from") <= at) & (at < F.col("_t_to"))
     )
-    joined = joined.join(holders, cond)
+    joined = joined.join(holders, (F.col("card_num") == F.col("_card")) & (F.col("_from") <= at) & (at < F.col("_to")))
     return joined.select(*batch.columns, *MART_DIMENSION_COLUMNS)

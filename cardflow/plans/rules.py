@@ -10,14 +10,15 @@ sequence in time chunks (``cardflow.operators.sequence``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow import config
 from cardflow.functions import columns as C
 from cardflow.operators.history import FROM, TO
-from cardflow.operators.sequence import exists_other_in_range, preceding_values
+from cardflow.operators.sequence import preceding_values
 from cardflow.plans.histories import DAY
 
 #: Rows of one card and day that are put in order together.
@@ -186,92 +187,151 @@ def reference_findings(
 # Strict rules
 # ---------------------------------------------------------------------------
 
-
-def _strict_finding(df: DataFrame) -> DataFrame:
-    return df.select(
-        "transaction_id",
-        C.event_dt_text("transaction_ts").alias("event_dt"),
-        C.fio_strict("last_name", "first_name", "patronymic").alias("fio"),
-        "phone",
-        "passport_num",
-    )
-
-
-def blacklisted_passport_strict(batch_mart: DataFrame, blacklist_history: DataFrame) -> DataFrame:
+# All take enriched rows with ``_own`` telling which may be flagged; the others are looked back on.
+
+FLAGGED_COLUMNS = (
+    "batch_date",
+    "transaction_id",
+    "transaction_ts",
+    "card_num",
+    "client_id",
+    "amount",
+    "oper_result",
+    "last_name",
+    "first_name",
+    "patronymic",
+    "phone",
+    "passport_num",
+)
+
+
+def blacklisted_passport_strict(rows: DataFrame, blacklist_history: DataFrame) -> DataFrame:
     """Successful transactions by a passport listed at the time: listed on or before the
-    transaction date and not yet delisted.
+    transaction date and not yet delisted, as the history stood on the batch day.
     """
     bl = blacklist_history.select(
-        F.col("passport_num").alias("_p"), F.col("entry_dt").alias("_entry"), F.col(TO).alias("_to")
+        F.col("passport_num").alias("_p"),
+        F.col("entry_dt").alias("_entry"),
+        F.col(FROM).alias("_from"),
+        F.col(TO).alias("_to"),
     ).where(F.col("_entry").isNotNull())
-    ts = F.col("transaction_ts")
-    rows = batch_mart.where(_success()).join(
+    ts, known_by = F.col("transaction_ts"), F.col("batch_date").cast("timestamp_ntz")
+    return rows.where(F.col("_own") & _success()).join(
         bl,
-        (F.col("passport_num") == F.col("_p")) & (F.col("_entry") <= F.to_date(ts)) & (F.col("_to") > ts),
+        (F.col("passport_num") == F.col("_p"))
+        & (F.col("_from") <= known_by)
+        & (F.col("_entry") <= F.to_date(ts))
+        & (F.col("_to") > F.least(ts, known_by)),
         "left_semi",
     )
-    return _strict_finding(rows)
 
 
-def expired_account_strict(batch_mart: DataFrame) -> DataFrame:
+def expired_account_strict(rows: DataFrame) -> DataFrame:
     """Successful transactions made on a day after the account's contract ended."""
-    rows = batch_mart.where(
-        _success()
-        & F.col("valid_to").isNotNull()
-        & (F.to_date("transaction_ts") > F.to_date("valid_to"))
+    return rows.where(
+        F.col("_own") & _success() & (F.to_date("transaction_ts") > F.to_date("valid_to"))
     )
-    return _strict_finding(rows)
 
 
-def city_change_strict(mart_rows: DataFrame, batch_filter) -> DataFrame:
-    """Rows selected by ``batch_filter`` whose card was used in another city within the
-    60 minutes before them (``mart_rows`` also holds the earlier rows they look back on).
+def visible_cells(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Copy every row into each (batch, card, bucket) cell that may look back on it.
+
+    Cell (D, c, b) holds card c's rows of batches up to D whose event time falls in
+    bucket b or b - 1, once each, and ``_own`` marks batch D's own rows of bucket
+    b.  Cells exist only where batch D has own rows of the card, so a row is copied for later
+    batches only if they bring the same card's rows of about the same time.
     """
-    micros = F.unix_micros(F.col("transaction_ts").cast("timestamp"))
-    rows = mart_rows.withColumn("_us", micros)
-    flagged = exists_other_in_range(
-        rows,
-        ["card_num"],
-        "_us",
-        "terminal_city",
-        config.CITY_CHANGE_WINDOW_SECONDS * 1_000_000,
-        "_other_city",
+    width = bucket_seconds * 1_000_000
+    timed = rows.withColumn("_us", F.unix_micros(F.col("transaction_ts").cast("timestamp")))
+    timed = timed.withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
+    cells = timed.where("_own").select(
+        F.col("batch_date").alias("_cd"), F.col("card_num").alias("_cc"), F.col("_b").alias("_cb")
     )
-    return _strict_finding(flagged.where(F.col("_other_city") & batch_filter))
+    spread = timed.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+    joined = spread.join(
+        cells.distinct(),
+        (F.col("card_num") == F.col("_cc"))
+        & (F.col("_cb") == F.col("_b") + F.col("_shift"))
+        & (F.col("_cd") >= F.col("batch_date")),
+    )
+    return joined.withColumn("_own", F.col("_own") & (F.col("_shift") == 0) & (F.col("_cd") == F.col("batch_date")))
+
 
+def city_changes(rows: DataFrame, seconds: int) -> DataFrame:
+    """Transactions whose card was used in another city up to ``seconds`` before them.
 
-def amount_guessing_strict(mart_rows: DataFrame, batch_filter, chunk_unit: str = "hour") -> DataFrame:
-    """Rows selected by ``batch_filter`` that succeed right after three rejects on the same
-    card with strictly falling decimal amounts, all within 20 minutes.
+    ``gap_micros`` is the time since the latest such use, so the rule with any shorter window
+    flags exactly the rows whose gap fits in it.
     """
-    window = F.expr(f"INTERVAL {config.AMOUNT_GUESS_WINDOW_SECONDS} SECONDS")
-    rows = mart_rows.withColumn("_chunk", F.date_trunc(chunk_unit, "transaction_ts"))
-    order = [F.col("transaction_ts").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
-    seq = preceding_values(
-        rows, ["card_num"], order, "_chunk", ["amount", "oper_result", "transaction_ts"], 3
+    city = F.col("terminal_city")
+    cells = visible_cells(rows.where(city.isNotNull()).select("_own", *FLAGGED_COLUMNS, "terminal_city"), seconds)
+    by_time = Window.partitionBy("_cd", "card_num", "_cb").orderBy("_us", "transaction_id")
+    same_time = Window.partitionBy("_cd", "card_num", "_cb").orderBy("_us").rangeBetween(0, 0)
+    # The latest use in another city comes right before the row's run of uses in one city.
+    runs = cells.withColumn("_left", F.when(F.lag(city).over(by_time) != city, F.lag("_us").over(by_time)))
+    at_once = F.min(city).over(same_time) != F.max(city).over(same_time)
+    gap = F.when(at_once, F.lit(0)).otherwise(F.col("_us") - F.last("_left", ignorenulls=True).over(by_time))
+    found = runs.withColumn("gap_micros", gap.cast("long"))
+    return found.where(F.col("_own") & (F.col("gap_micros") <= seconds * 1_000_000))
+
+
+def amount_guesses(rows: DataFrame, seconds: int) -> DataFrame:
+    """Successes right after three rejects on the same card with strictly falling decimal
+    amounts, all within ``seconds``; ``gap_micros`` is the time since the first reject.
+    """
+    cells = visible_cells(rows.select("_own", *FLAGGED_COLUMNS), seconds)
+    by_time = Window.partitionBy("_cd", "card_num", "_cb").orderBy("_us", "transaction_id")
+    lags = [F.lag(c, k).over(by_time).alias(f"_{c}{k}") for c in ("oper_result", "amount") for k in (1, 2, 3)]
+    found = cells.select("*", *lags, (F.col("_us") - F.lag("_us", 3).over(by_time)).alias("gap_micros"))
+    return found.where(
+        F.col("_own")
+        & _success()
+        & _reject("_oper_result1")
+        & _reject("_oper_result2")
+        & _reject("_oper_result3")
+        & (F.col("_amount3") > F.col("_amount2"))
+        & (F.col("_amount2") > F.col("_amount1"))
+        & (F.col("_amount1") > F.col("amount"))
+        & (F.col("gap_micros") <= seconds * 1_000_000)
     )
-    hit = (
-        _success()
-        & _reject("prev1_oper_result")
-        & _reject("prev2_oper_result")
-        & _reject("prev3_oper_result")
-        & (F.col("prev3_amount") > F.col("prev2_amount"))
-        & (F.col("prev2_amount") > F.col("prev1_amount"))
-        & (F.col("prev1_amount") > F.col("amount"))
-        & (F.col("transaction_ts") <= F.col("prev3_transaction_ts") + window)
+
+
+def strict_findings(rows: DataFrame, blacklist_history: DataFrame, own: F.Column | None = None) -> DataFrame:
+    """One row per strict rule and transaction, with the rule's label in ``event_type``.
+
+    ``rows`` are enriched batches.  Rows for which ``own`` holds (default: all) may be flagged;
+    each sees the rows of its own and of earlier batches, whatever order they came in.
+    """
+    rows = rows.withColumn("_own", F.lit(True) if own is None else own)
+    found = (
+        blacklisted_passport_strict(rows, blacklist_history),
+        expired_account_strict(rows),
+        city_changes(rows, config.CITY_CHANGE_WINDOW_SECONDS),
+        amount_guesses(rows, config.AMOUNT_GUESS_WINDOW_SECONDS),
     )
-    return _strict_finding(seq.where(hit & batch_filter))
+    parts = [f.select(*FLAGGED_COLUMNS, F.lit(label).alias("event_type")) for f, label in zip(found, config.RULE_LABELS)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def strict_finding_columns() -> list:
+    """What reports tell about a flagged transaction."""
+    return [
+        "transaction_id",
+        C.event_dt_text("transaction_ts").alias("event_dt"),
+        C.fio_strict("last_name", "first_name", "patronymic").alias("fio"),
+        "phone",
+        "passport_num",
+    ]
 
 
 def lookback_rows(mart_all: DataFrame, day: dt.date, seconds: int) -> DataFrame:
-    """Batch ``day`` and rows of earlier batches that can fall in a rule's time window.
+    """Batches from ``day`` on and rows of earlier batches that can fall in a rule's time window.
 
-    Only rows no earlier than the batch's first event minus the window can
-    precede a batch row inside the window, so older rows never enter the
-    per-card windows.
+    Only rows no earlier than the first event of these batches minus the window can
+    precede a batch row inside the window, so older rows are never compared.
     """
     d = F.lit(day).cast("date")
-    batch = mart_all.where(F.col("batch_date") == d)
+    batch = mart_all.where(F.col("batch_date") >= d)
     start = batch.agg(F.min("transaction_ts").alias("_start"))
     earlier = mart_all.where(F.col("batch_date") < d).join(
         F.broadcast(start), F.col("transaction_ts") >= F.col("_start") - F.expr(f"INTERVAL {seconds} SECONDS")

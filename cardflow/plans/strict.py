@@ -11,9 +11,11 @@ Every other output then follows from the applied days in one plan:
   carries it;
 * a batch joins the versions live at each transaction's time as the history
   stood on the batch day;
-* rules that look at other transactions see only batches up to their own:
-  every row is copied to the (batch, time bucket) cells that may look at it,
-  a table bounded by days × buckets, so no rule runs once per day.
+* rules that look at other transactions see only batches up to their own
+  (``plans.rules``), so no rule runs once per day.
+
+Days can also be run on top of a stored state: then only their own inputs are read, and
+of the state only what they touch.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import config
@@ -29,33 +31,63 @@ from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.operators.history import FLAG, FROM, TO
 from cardflow.operators.ids import assign_block_ids
-from cardflow.plans import failures, loads, mart
+from cardflow.plans import failures, loads, mart, rules
 from cardflow.plans.failures import BATCH
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
-_RULES = ("blacklisted_passport", "expired_account", "city_change", "amount_guessing")
+RULES = dict(
+    zip(("blacklisted_passport", "expired_account", "city_change", "amount_guessing"), config.RULE_LABELS, strict=True)
+)
 
 
 @dataclass
-class StrictMonth:
+class StrictState:
+    """What strict days leave: five histories, all fact and enriched batches, the report."""
+
     histories: dict[str, DataFrame]
     facts: DataFrame
     marts: DataFrame
-    findings: dict[str, DataFrame]
     report: DataFrame
+
+    def before(self, day: dt.date) -> StrictState:
+        """The state that the days before ``day`` had left."""
+        earlier = F.col(BATCH) < F.lit(day)
+        return StrictState(
+            {name: H.strict_history_before(h, day) for name, h in self.histories.items()},
+            self.facts.where(earlier),
+            self.marts.where(earlier),
+            self.report.where(F.to_date("report_dt") < F.lit(day)),
+        )
+
+
+@dataclass
+class StrictMonth(StrictState):
+    """The outcome of strict days.
+
+    ``facts``, ``marts``, ``flagged`` and ``report`` hold what these days added; the histories are whole.
+    All of them are written to ``store``.
+    """
+
+    flagged: DataFrame
     days: list[dt.date]
     failures: DataFrame
     failed_days: dict[dt.date, str]
+    store: StateStore
 
     def batch(self, table: DataFrame, day: dt.date) -> DataFrame:
         return table.where(F.col(BATCH) == F.lit(day))
 
+    @property
+    def findings(self) -> dict[str, DataFrame]:
+        """Findings of each rule by its name."""
+        return {name: findings_of(self.flagged, name) for name in RULES}
+
 
 @dataclass
 class StrictFacts:
-    """The fact after a strict month, its days, and every key that made one of them fail."""
+    """The fact rows of strict days, and every key that made one of the days fail."""
 
     facts: DataFrame
     days: list[dt.date]
@@ -63,6 +95,11 @@ class StrictFacts:
     failed_days: dict[dt.date, str]
 
 
+def findings_of(flagged: DataFrame, rule: str) -> DataFrame:
+    """The findings of one rule, keyed by batch."""
+    return flagged.where(F.col("event_type") == RULES[rule]).select(BATCH, *rules.strict_finding_columns())
+
+
 def _dailies(tables: FeedTables) -> dict[str, DataFrame]:
     return {n: entity_snapshots(tables, s, strip_card_spaces=True) for n, s in config.ENTITIES.items()}
 
@@ -72,14 +109,22 @@ def _applied(spark: SparkSession, days: list[dt.date], failed: dict[dt.date, str
 
 
 def strict_facts(
-    spark: SparkSession, tables: FeedTables, store: StateStore, through: dt.date | None = None
+    spark: SparkSession,
+    tables: FeedTables,
+    store: StateStore,
+    through: dt.date | None = None,
+    since: dt.date | None = None,
+    loaded: DataFrame | None = None,
 ) -> StrictFacts:
-    """Find the days that apply up to ``through`` and load their transactions."""
+    """Find the days that apply from ``since`` to ``through`` and load their transactions.
+
+    ``loaded`` is the fact that earlier days left.
+    """
     dailies = _dailies(tables)
     all_days = tables.transactions.select(C.feed_date("feed_file").alias(DAY))
     for df in dailies.values():
         all_days = all_days.unionByName(df.select(DAY))
-    days = [d for d in business_days(all_days) if through is None or d <= through]
+    days = [d for d in business_days(all_days) if (since or d) <= d <= (through or d)]
     run = F.broadcast(spark.createDataFrame([(d,) for d in days], f"{DAY} date"))
 
     bad = store.write(
@@ -88,167 +133,102 @@ def strict_facts(
     failed = [d for (d,) in bad.select(BATCH).distinct().collect()]
     lines = tables.transactions.withColumn(DAY, C.feed_date("feed_file")).join(run, DAY)
     rows = loads.typed_fact_rows(lines.withColumnRenamed(DAY, BATCH))
-    bad = store.write("failures", "all", bad.unionByName(failures.transaction_failures(rows, store, failed)))
+    seen = rows
+    if loaded is not None:
+        ids = rows.select(F.col("transaction_id").alias("_id")).distinct()
+        seen = rows.unionByName(loaded.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi"))
+    bad = store.write("failures", "all", bad.unionByName(failures.transaction_failures(seen, store, failed)))
     failed_days = failures.failed_loads(bad)
 
     applied = rows.join(_applied(spark, days, failed_days), F.col(BATCH) == F.col(DAY), "left_semi")
-    facts = store.write("facts", "all", loads.distinct_fact_rows(applied), partition_by=BATCH)
-    return StrictFacts(facts, days, bad, failed_days)
+    fresh = loads.distinct_fact_rows(applied)
+    if loaded is not None:
+        fresh = loads.without_loaded(fresh, loaded)
+    return StrictFacts(store.write("facts", "all", fresh, partition_by=BATCH), days, bad, failed_days)
 
 
 def strict_month(
     spark: SparkSession, tables: FeedTables, store: StateStore, through: dt.date | None = None
 ) -> StrictMonth:
     """Every strict daily run from empty state up to ``through`` (default: the last day)."""
-    loaded = strict_facts(spark, tables, store, through)
-    facts, days = loaded.facts, loaded.days
-    applied_df = _applied(spark, days, loaded.failed_days)
+    return strict_days(spark, tables, store, through)
+
+
+def strict_days(
+    spark: SparkSession,
+    tables: FeedTables,
+    store: StateStore,
+    through: dt.date | None = None,
+    since: dt.date | None = None,
+    prior: StrictState | None = None,
+) -> StrictMonth:
+    """The strict daily runs from ``since`` to ``through`` on top of ``prior``, the state before them.
+
+    Outputs are written to ``store``.  Without ``prior`` the runs start from empty state.
+    """
+    loaded = strict_facts(spark, tables, store, through, since, prior.facts if prior else None)
+    days = loaded.days
+    applied = _applied(spark, days, loaded.failed_days)
     dailies = _dailies(tables)
 
-    histories = {
-        name: store.write(
-            name,
-            "final",
-            H.strict_history(dailies[name], DAY, spec.strict_key, spec.strict_values, applied_df, spec.tombstone),
-        )
-        for name, spec in config.ENTITIES.items()
-    }
+    h = {}
+    for name, spec in config.ENTITIES.items():
+        how = (DAY, spec.strict_key, spec.strict_values, applied, spec.tombstone)
+        if prior:
+            history = H.continued_strict_history(prior.histories[name], dailies[name].join(applied, DAY, "left_semi"), *how)
+        else:
+            history = H.strict_history(dailies[name], *how)
+        h[name] = store.write(name, "final", history)
 
-    h = histories
     marts = store.write(
         "marts",
         "all",
-        mart.strict_mart(facts, h["terminals"], h["cards"], h["accounts"], h["clients"], as_of_batch_day=True),
+        mart.strict_mart(loaded.facts, h["terminals"], h["cards"], h["accounts"], h["clients"], as_of_batch_day=True),
         partition_by=BATCH,
     )
-    findings = strict_findings(marts, h["blacklist"])
-    rep = store.write("report", "all", strict_report(findings, days[0] if days else None))
-    return StrictMonth(histories, facts, marts, findings, rep, days, loaded.failures, loaded.failed_days)
-
-
-def _finding(df: DataFrame) -> DataFrame:
-    return df.select(
-        BATCH,
-        "transaction_id",
-        C.event_dt_text("transaction_ts").alias("event_dt"),
-        C.fio_strict("last_name", "first_name", "patronymic").alias("fio"),
-        "phone",
-        "passport_num",
-    )
+    flagged = store.write("flagged", "all", flagged_since(marts, h["blacklist"], since, prior))
+    report = store.write("report", "all", strict_report(flagged, last_id(prior.report) if prior else 0))
+    return StrictMonth(h, loaded.facts, marts, report, flagged, days, loaded.failures, loaded.failed_days, store)
+
+
+def flagged_since(marts: DataFrame, blacklist: DataFrame, since: dt.date | None, prior: StrictState | None) -> DataFrame:
+    """What the rules flag in ``marts``, looking back into the batches of ``prior``."""
+    if prior is None:
+        return rules.strict_findings(marts, blacklist)
+    longest = max(config.CITY_CHANGE_WINDOW_SECONDS, config.AMOUNT_GUESS_WINDOW_SECONDS)
+    rows = rules.lookback_rows(prior.marts.unionByName(marts), since, longest)
+    return rules.strict_findings(rows, blacklist, F.col(BATCH) >= F.lit(since))
 
 
-def visible_cells(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Copy every row into each (batch, card, bucket) cell that may look back on it.
+def batch_on_month(month: StrictMonth, tables: FeedTables, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Batch ``day``, the last of ``month``, enriched, and what the rules flag in it.
 
-    Cell (D, c, b) holds card c's rows of batches up to D whose event time falls in
-    bucket b or b - 1, once each, and ``_own`` marks batch D's rows of bucket
-    b.  Cells exist only where batch D has rows of the card, so a row is copied for later
-    batches only if they bring the same card's rows of about the same time.
+    The month leaves out a day on which any load fails.  If the transactions themselves could be
+    loaded, they are enriched here with the histories as the month left them.
     """
-    micros = F.unix_micros(F.col("transaction_ts").cast("timestamp"))
-    width = bucket_seconds * 1_000_000
-    with_b = rows.withColumn("_us", micros).withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-    cells = with_b.select(F.col(BATCH).alias("_cd"), F.col("card_num").alias("_cc"), F.col("_b").alias("_cb")).distinct()
-    spread = with_b.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
-    joined = spread.join(
-        cells,
-        (F.col("card_num") == F.col("_cc"))
-        & (F.col("_cb") == F.col("_b") + F.col("_shift"))
-        & (F.col("_cd") >= F.col(BATCH)),
-    )
-    return joined.withColumn("_own", (F.col("_shift") == 0) & (F.col("_cd") == F.col(BATCH)))
-
-
-def _reject(c: str) -> Column:
-    return F.col(c) == F.lit(config.RESULT_REJECT)
-
-
-def strict_findings(marts: DataFrame, blacklist: DataFrame) -> dict[str, DataFrame]:
-    """The four strict rules for every batch at once, keyed by ``batch_date``."""
-    success = F.col("oper_result") == F.lit(config.RESULT_SUCCESS)
-    ts = F.col("transaction_ts")
-    known_by = F.col(BATCH).cast("timestamp_ntz")
-
-    bl = blacklist.select(
-        F.col("passport_num").alias("_p"),
-        F.col("entry_dt").alias("_entry"),
-        F.col(FROM).alias("_bf"),
-        F.col(TO).alias("_bt"),
-    ).where(F.col("_entry").isNotNull())
-    r1 = marts.where(success).join(
-        bl,
-        (F.col("passport_num") == F.col("_p"))
-        & (F.col("_bf") <= known_by)
-        & (F.col("_entry") <= F.to_date(ts))
-        & ((F.col("_bt") > ts) | (F.col("_bt") > known_by)),
-        "left_semi",
-    )
-    r2 = marts.where(success & F.col("valid_to").isNotNull() & (F.to_date(ts) > F.to_date("valid_to")))
+    if day not in month.failed_days:
+        return month.batch(month.marts, day), month.batch(month.flagged, day)
+    h = month.histories
+    rows = loads.strict_fact_batch(tables.transactions, day, month.facts).rows
+    marts = mart.strict_mart(rows, h["terminals"], h["cards"], h["accounts"], h["clients"], as_of_batch_day=True)
+    return marts, flagged_since(marts, h["blacklist"], day, month)
 
-    columns = [BATCH, "transaction_id", "card_num", "transaction_ts", "last_name", "first_name", "patronymic", "phone", "passport_num"]
 
-    # City change: any other non-null city within [ts - 60 min, ts], among visible rows.
-    cells = visible_cells(marts.select(*columns, "terminal_city"), config.CITY_CHANGE_WINDOW_SECONDS)
-    w = (
-        Window.partitionBy("_cd", "card_num", "_cb")
-        .orderBy("_us")
-        .rangeBetween(-config.CITY_CHANGE_WINDOW_SECONDS * 1_000_000, 0)
-    )
-    city = F.col("terminal_city")
-    lo, hi = F.min(city).over(w), F.max(city).over(w)
-    r3 = cells.withColumn("_hit", city.isNotNull() & ((lo != city) | (hi != city))).where(
-        F.col("_own") & F.col("_hit")
-    )
+def last_id(report: DataFrame) -> int:
+    return report.agg(F.max("id")).first()[0] or 0
 
-    # Amount guessing: three rejects with falling amounts right before a success, within 20 minutes.
-    cells = visible_cells(marts.select(*columns, "amount", "oper_result"), config.AMOUNT_GUESS_WINDOW_SECONDS)
-    w = Window.partitionBy("_cd", "card_num", "_cb").orderBy("_us", "transaction_id")
-    lagged = cells.select(
-        "*",
-        *[F.lag("oper_result", k).over(w).alias(f"_r{k}") for k in (1, 2, 3)],
-        *[F.lag("amount", k).over(w).alias(f"_a{k}") for k in (1, 2, 3)],
-        F.lag("transaction_ts", 3).over(w).alias("_t3"),
-    )
-    window = F.expr(f"INTERVAL {config.AMOUNT_GUESS_WINDOW_SECONDS} SECONDS")
-    r4 = lagged.where(
-        F.col("_own")
-        & success
-        & _reject("_r1")
-        & _reject("_r2")
-        & _reject("_r3")
-        & (F.col("_a3") > F.col("_a2"))
-        & (F.col("_a2") > F.col("_a1"))
-        & (F.col("_a1") > F.col("amount"))
-        & (ts <= F.col("_t3") + window)
-    )
-    return {
-        "blacklisted_passport": _finding(r1),
-        "expired_account": _finding(r2),
-        "city_change": _finding(r3),
-        "amount_guessing": _finding(r4),
-    }
-
-
-def strict_report(findings: dict[str, DataFrame], first_day: dt.date | None) -> DataFrame:
-    """Report rows of every batch: one row per (rule, transaction), ids in (day, rule) blocks."""
-    parts = []
-    for i, (name, label) in enumerate(zip(_RULES, config.RULE_LABELS)):
-        parts.append(
-            findings[name].select(
-                BATCH, "transaction_id", "event_dt", "fio", "phone", "passport_num",
-                F.lit(label).alias("event_type"), F.lit(i).alias("_rule"),
-            )
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    base = F.lit(first_day or dt.date(1970, 1, 1)).cast("date")
-    rows = rows.withColumn("_blk", F.datediff(F.col(BATCH), base) * F.lit(len(_RULES)) + F.col("_rule"))
-    numbered = assign_block_ids(rows, "_blk", ["transaction_id", "event_type"], F.lit(0).cast("long"))
-    return numbered.select(
-        "id", "event_dt", "fio", "phone", "passport_num", "event_type",
+
+def strict_report(flagged: DataFrame, last: int = 0) -> DataFrame:
+    """Report rows of every batch: one row per (rule, transaction), ids from ``last`` on in (day, rule) blocks."""
+    labels = F.array(*map(F.lit, config.RULE_LABELS))
+    rows = flagged.select(
+        *rules.strict_finding_columns(),
+        "event_type",
         F.col(BATCH).cast("timestamp_ntz").alias("report_dt"),
+        (F.unix_date(BATCH) * F.lit(len(RULES)) + F.array_position(labels, F.col("event_type"))).alias("_block"),
     )
+    numbered = assign_block_ids(rows, "_block", ["transaction_id", "event_type"], F.lit(last).cast("long"))
+    return numbered.select("id", "event_dt", "fio", "phone", "passport_num", "event_type", "report_dt")
 
 
 def as_of_versions(history: DataFrame, as_of: Column) -> DataFrame:

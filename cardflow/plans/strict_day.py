@@ -37,10 +37,9 @@ from pyspark.sql import functions as F
 from cardflow import config
 from cardflow.functions import columns as C
 from cardflow.operators import history as H
-from cardflow.operators.ids import assign_block_ids
-from cardflow.plans import failures, loads, mart, rules
+from cardflow.plans import failures, loads, mart
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
-from cardflow.plans.strict import BATCH, StrictMonth, strict_month
+from cardflow.plans.strict import BATCH, StrictState, flagged_since, last_id, strict_month, strict_report
 from cardflow.sources.state import StateStore, day_tag
 from cardflow.sources.tables import FeedTables
 
@@ -51,20 +50,6 @@ REPORT_SCHEMA = (
 STEPS = (*config.ENTITIES, "facts", "marts", "report")
 
 
-@dataclass
-class StrictState:
-    """Published strict state: five histories, all fact and enriched batches, the report."""
-
-    histories: dict[str, DataFrame]
-    facts: DataFrame
-    marts: DataFrame
-    report: DataFrame
-
-    @classmethod
-    def from_month(cls, month: StrictMonth) -> StrictState:
-        return cls(month.histories, month.facts, month.marts, month.report)
-
-
 @dataclass
 class DayOutcome:
     day: dt.date
@@ -100,7 +85,7 @@ def state_before(spark: SparkSession, tables: FeedTables, store: StateStore, day
         earlier += [d for d in business_days(entity_snapshots(tables, spec)) if d < day]
     if not earlier:
         return empty_state(spark, tables)
-    return StrictState.from_month(strict_month(spark, tables, store, max(earlier)))
+    return strict_month(spark, tables, store, max(earlier))
 
 
 class StrictDayRun:
@@ -203,29 +188,8 @@ class StrictDayRun:
 
     def _report(self, day: dt.date, run_ts: dt.datetime, marts: DataFrame, blacklist: DataFrame) -> DataFrame:
         """The day's report rows: ids continue from the largest in the report, one block per rule."""
-        in_day = F.col(BATCH) == F.lit(day)
-        seen = self.prior.marts.unionByName(marts)
-        findings = (
-            rules.blacklisted_passport_strict(marts, blacklist),
-            rules.expired_account_strict(marts),
-            rules.city_change_strict(rules.lookback_rows(seen, day, config.CITY_CHANGE_WINDOW_SECONDS), in_day),
-            rules.amount_guessing_strict(
-                rules.lookback_rows(seen, day, config.AMOUNT_GUESS_WINDOW_SECONDS), in_day
-            ),
-        )
-        rows = None
-        for i, (found, label) in enumerate(zip(findings, config.RULE_LABELS)):
-            part = found.select(
-                "transaction_id", "event_dt", "fio", "phone", "passport_num",
-                F.lit(label).alias("event_type"), F.lit(i).alias("_rule"),
-            )
-            rows = part if rows is None else rows.unionByName(part)
-        last = self.prior.report.agg(F.max("id")).collect()[0][0] or 0
-        numbered = assign_block_ids(rows, "_rule", ["transaction_id", "event_type"], F.lit(last).cast("long"))
-        return numbered.select(
-            "id", "event_dt", "fio", "phone", "passport_num", "event_type",
-            H.ts_lit(run_ts).alias("report_dt"),
-        )
+        flagged = flagged_since(marts, blacklist, day, self.prior)
+        return strict_report(flagged, last_id(self.prior.report)).withColumn("report_dt", H.ts_lit(run_ts))
 
     def _commit(self, day: dt.date, run_ts: dt.datetime) -> None:
         record = self.spark.createDataFrame([(day, run_ts)], "business_day date, run_ts timestamp_ntz")

@@ -108,7 +108,8 @@ def test_failed_day_writes_nothing(spark, setup):
 
 
 def test_rules_equal_without_broadcast(spark, setup):
-    from cardflow.plans.strict import strict_findings
+    from cardflow.plans.rules import strict_findings
+    from cardflow.plans.strict import findings_of
 
     full = setup[1]
     want = {name: spark_rows(df) for name, df in full.findings.items()}
@@ -116,8 +117,8 @@ def test_rules_equal_without_broadcast(spark, setup):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = strict_findings(full.marts, full.histories["blacklist"])
-        for name, df in got.items():
-            assert spark_rows(df) == want[name], name
+        for name, rows in want.items():
+            assert spark_rows(findings_of(got, name)) == rows, name
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
