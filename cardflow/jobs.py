@@ -407,3 +407,35 @@ def card_owner_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF
 def strict_month_state(spark: SparkSession, root: str):
     """The strict month run over ``root`` (histories, facts, enriched batches, report)."""
     return _strict_month(spark, root, None)
+
+
+# --- questions about a month's findings ----------------------------------------
+
+
+def fraud_window_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of the two card rules over the strict month with other time windows."""
+    from cardflow.plans import investigations
+
+    return investigations.window_backtest(_strict_month(spark, root, None).marts)
+
+
+def fraud_case_list(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged transactions of the strict month, grouped into cases per client."""
+    from cardflow.plans import investigations
+
+    return investigations.fraud_cases(_strict_month(spark, root, None).flagged)
+
+
+def common_terminal_search(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals where cards hit by fraud in the strict month had been used before."""
+    from cardflow.plans import investigations
+
+    m = _strict_month(spark, root, None)
+    return investigations.common_terminals(m.marts, m.flagged)
+
+
+def fraud_report_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The month's findings under the reference rules beside those under the strict ones."""
+    from cardflow.plans import investigations
+
+    return investigations.compare_reports(month_replay_run(spark, root), month_replay_run_strict(spark, root))
