@@ -159,6 +159,17 @@ def blacklist_history_load_strict(spark: SparkSession, root: str) -> DataFrame:
     return _strict_history(spark, root, "blacklist")
 
 
+def land_delivered_files(spark: SparkSession, folder: str, state_root: str, archive: str) -> int:
+    """Land new transaction files and workbooks of ``folder`` in the feed tables below ``state_root``.
+
+    Landed files move to ``archive``.  Returns the number of new files.
+    """
+    from cardflow.sources.landing import land_files
+    from cardflow.sources.versions import VersionedTables
+
+    return land_files(configure(spark), folder, VersionedTables(spark, state_root), archive)
+
+
 # --- reference daily runs ----------------------------------------------------
 
 FIRST_DAY = _dt.date(2021, 3, 1)
@@ -166,7 +177,7 @@ FIRST_DAY = _dt.date(2021, 3, 1)
 _months: dict = {}
 
 
-def _run_key(spark: SparkSession, root: str, through: _dt.date | None) -> tuple:
+def run_key(spark: SparkSession, root: str, through: _dt.date | None) -> tuple:
     """Tells runs apart by session, end day and the files in ``root`` as they are now."""
     paths = [f"{root.rstrip('/')}/{name}.parquet" for name in TABLE_NAMES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
@@ -183,7 +194,7 @@ def _reference_month(spark: SparkSession, root: str, through: _dt.date | None):
     """
     from cardflow.plans.replay import reference_month
 
-    key = _run_key(spark, root, through)
+    key = run_key(spark, root, through)
     if key not in _months:
         _months[key] = reference_month(spark, _inputs(spark, root), _store(spark, "reference-month"), through)
     return _months[key]
@@ -267,7 +278,7 @@ AS_OF = _dt.datetime(2021, 3, 15, 12, 0, 0)
 def _strict_month(spark: SparkSession, root: str, through: _dt.date | None):
     from cardflow.plans.strict import strict_month
 
-    key = ("strict", *_run_key(spark, root, through))
+    key = ("strict", *run_key(spark, root, through))
     if key not in _months:
         _months[key] = strict_month(spark, _inputs(spark, root), _store(spark, "strict-month"), through)
     return _months[key]

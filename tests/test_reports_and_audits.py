@@ -6,8 +6,6 @@ All names, numbers and cities are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
 
 from cardflow.plans.audits import history_intervals
 from cardflow.plans.histories import DAY
@@ -16,6 +14,8 @@ from cardflow.plans.report import daily_summary
 from cardflow.plans.strict import card_owner_as_of, client_version_as_of
 from cardflow.sources.xlsx import decode_blacklist_workbooks, decode_terminal_workbooks
 
+from .helpers import workbook
+
 OPEN = dt.datetime(2999, 12, 31)
 _VERSION = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int"
 _CLIENT = (
@@ -79,31 +79,13 @@ def test_daily_summary(spark):
     assert {tuple(r) for r in daily_summary(report).collect()} == {(_at(1), "rule", 3, 2), (_at(2), "rule", 1, 1)}
 
 
-def _workbook(rows: list[str], shared: list[str]) -> bytes:
-    """A workbook with the given row elements and shared strings."""
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    package = "http://schemas.openxmlformats.org/package/2006/relationships"
-    parts = {
-        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{package}"><Relationship Id="r1" Target="worksheets/own.xml"/></Relationships>',
-        "xl/worksheets/own.xml": f'<worksheet xmlns="{main}"><sheetData>{"".join(rows)}</sheetData></worksheet>',
-        "xl/sharedStrings.xml": f'<sst xmlns="{main}">{"".join(f"<si><t>{s}</t></si>" for s in shared)}</sst>',
-    }
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w") as archive:
-        for name, text in parts.items():
-            archive.writestr(name, text)
-    return out.getvalue()
-
-
 def test_workbooks(spark):
     header = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
     terminal = '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="C3" t="inlineStr"><is><t>City</t></is></c></row>'
     listed = '<row r="2"><c r="A2"><v>44256</v></c><c r="B2" t="s"><v>1</v></c></row>'
 
     def files(name, row, value):
-        return spark.createDataFrame([(f"/in/{name}", _workbook([header, row], ["head", value]))], "path string, content binary")
+        return spark.createDataFrame([(f"/in/{name}", workbook([header, row], ["head", value]))], "path string, content binary")
 
     terminals = decode_terminal_workbooks(files("terminals.xlsx", terminal, "T1"))
     assert {tuple(r) for r in terminals.collect()} == {
