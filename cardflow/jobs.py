@@ -13,8 +13,9 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow import config
 from cardflow.plans import features, feeds, snapshots
-from cardflow.session import configure
+from cardflow.session import configure, new_work_dir
 from cardflow.sources.tables import TABLE_NAMES, FeedTables, read_feed_tables
 
 if TYPE_CHECKING:
@@ -103,7 +104,6 @@ def _store(spark: SparkSession, label: str):
 
 
 def _reference_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    from cardflow import config
     from cardflow.plans import histories
 
     spec = config.ENTITIES[entity]
@@ -113,7 +113,6 @@ def _reference_history(spark: SparkSession, root: str, entity: str) -> DataFrame
 
 
 def _strict_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    from cardflow import config
     from cardflow.plans import histories
 
     return histories.strict_history_job(_inputs(spark, root), config.ENTITIES[entity])
@@ -201,13 +200,12 @@ def _reference_month(spark: SparkSession, root: str, through: _dt.date | None):
 
 
 def transaction_feed_load(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    from cardflow.plans import loads
+    """The fact after loading the day's transaction file in place of what it held."""
+    from cardflow.plans.daily import replace_fact
+    from cardflow.sources.versions import VersionedTables
 
-    store = _store(spark, "fact-load")
     feed = _inputs(spark, root).transactions
-    load = loads.reference_fact_load(feed, day)
-    store.write("archive", "consumed", loads.reference_pick(feed, day).select("feed_file").distinct())
-    return store.write("fact", "current", load.rows)
+    return replace_fact(VersionedTables(spark, new_work_dir(spark, "reference-fact")), feed, day)
 
 
 def transaction_mart_build(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
@@ -239,12 +237,32 @@ def fraud_amount_guessing(spark: SparkSession, root: str, day: _dt.date = FIRST_
 
 
 def fraud_report_build(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    m = _reference_month(spark, root, day)
-    return m.report.where(F.to_date("report_dt") == F.lit(day))
+    """The rows that the run of ``day`` appends to the report."""
+    return daily_etl_run(spark, root, day)
 
 
 def daily_etl_run(spark: SparkSession, root: str, day: _dt.date = FIRST_DAY) -> DataFrame:
-    return fraud_report_build(spark, root, day)
+    """Run ``day`` on the state that the month's earlier days left; the report rows it appends."""
+    from cardflow.plans.daily import publish_month
+    from cardflow.sources.versions import VersionedTables
+
+    state = new_work_dir(spark, "reference-warehouse")
+    if day > FIRST_DAY:
+        publish_month(VersionedTables(spark, state), _reference_month(spark, root, day - _dt.timedelta(days=1)))
+    return reference_day_on_state(spark, root, state, day)
+
+
+def reference_day_on_state(
+    spark: SparkSession, root: str, state_root: str, day: _dt.date, cutoff: _dt.datetime = config.REFERENCE_EXPIRY_CUTOFF
+) -> DataFrame:
+    """One reference business day on top of the tables below ``state_root``, as a daily schedule runs it.
+
+    ``cutoff`` is the contract end before which accounts count as expired.  Returns the appended report rows.
+    """
+    from cardflow.plans.daily import run_reference_day
+    from cardflow.sources.versions import VersionedTables
+
+    return run_reference_day(spark, _inputs(spark, root), VersionedTables(spark, state_root), day, cutoff)
 
 
 def month_replay_run(spark: SparkSession, root: str) -> DataFrame:
@@ -395,7 +413,6 @@ def month_replay_run_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_version_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    from cardflow import config
     from cardflow.plans import histories, strict
 
     h = histories.strict_history_job(_inputs(spark, root), config.CLIENTS)
@@ -403,7 +420,6 @@ def client_version_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = A
 
 
 def card_owner_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    from cardflow import config
     from cardflow.plans import histories, strict
 
     t = _inputs(spark, root)

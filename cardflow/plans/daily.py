@@ -1,11 +1,15 @@
-"""The daily run, reference preset: feeds and snapshots in, histories, fact, mart and
-report out, one business day at a time on the state the previous day left.
+"""The daily run, reference preset, on the state that earlier runs left.
+
+A run reads the day's deliveries and the published tables: five histories, the fact, the enriched
+table and the report.  It replaces the fact and the enriched table, brings the histories up to date
+and appends to the report.  All of this becomes visible with one new version of the tables, so a
+stopped run is simply started again.  Running a day twice appends its findings twice, as this
+preset does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,105 +18,88 @@ from cardflow import config
 from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.plans import loads, mart, report, rules
-from cardflow.plans.histories import DAY, business_days, entity_snapshots, stage_by_day
-from cardflow.sources.state import StateStore, day_tag
+from cardflow.plans.histories import DAY, day_snapshot
+from cardflow.plans.replay import ReferenceMonth
 from cardflow.sources.tables import FeedTables
+from cardflow.sources.versions import Part, VersionedTables
 
-SNAPSHOT_ENTITIES = ("terminals", "clients", "cards", "accounts")
+FACT, MART, FINDINGS = "fact", "mart", "findings"
+REPORT, REJECTED, CONSUMED = "report", "rejected_keys", "consumed_files"
+_APPENDED = (REPORT, REJECTED, CONSUMED)
 
 
-@dataclass
-class ReferenceState:
-    """Everything a reference run leaves behind, as stored DataFrames."""
+def _rejected(keys: DataFrame, day: dt.date, load: str, key: str) -> DataFrame:
+    """Keys that made a load fail, as they are kept for those who correct the delivery."""
+    return keys.select(
+        F.lit(day).alias("business_day"), F.lit(load).alias("load_name"), F.col(key).alias("key_value")
+    )
 
-    histories: dict[str, DataFrame]
-    fact: DataFrame | None = None
-    report: DataFrame | None = None
-    marts: dict[dt.date, DataFrame] = field(default_factory=dict)
-    findings: dict[dt.date, dict[str, DataFrame]] = field(default_factory=dict)
-    appended: dict[dt.date, DataFrame] = field(default_factory=dict)
-    failed_days: dict[dt.date, str] = field(default_factory=dict)
 
+def _changed(versions: VersionedTables, new: list[Part]) -> list[Part]:
+    """The latest parts with ``new`` ones: added to tables that grow, in place of others."""
+    replaced = {p.table for p in new} - set(_APPENDED)
+    return [p for p in versions.latest()[1] if p.table not in replaced] + new
 
-class ReferenceRun:
-    """Runs reference-preset days over landed inputs, keeping state in a ``StateStore``.
 
-    Inputs are staged once, partitioned by business day, so each day reads
-    only its own folders.  Every step of a day writes its table and reads it
-    back, which keeps plans one day deep.
-    """
+def _fact_parts(versions: VersionedTables, feed: DataFrame, day: dt.date) -> list[Part]:
+    load = loads.reference_fact_load(feed, day)
+    files = loads.reference_pick(feed, day).select(F.lit(day).alias("business_day"), "feed_file").distinct()
+    return [
+        versions.write(FACT, load.rows),
+        versions.write(CONSUMED, files),
+        versions.write(REJECTED, _rejected(load.rejected_ids, day, "transactions", "transaction_id")),
+    ]
+
 
-    def __init__(self, spark: SparkSession, tables: FeedTables, store: StateStore):
-        self.spark = spark
-        self.store = store
-        self.feed = tables.transactions
-        self.staged = {
-            name: stage_by_day(store, f"{name}_input", entity_snapshots(tables, config.ENTITIES[name]))
-            for name in ("blacklist", *SNAPSHOT_ENTITIES)
-        }
-        self.state = ReferenceState(
-            histories={
-                name: H.empty_history(spark, df, config.ENTITIES[name]) for name, df in self.staged.items()
-            }
-        )
-
-    def days(self) -> list[dt.date]:
-        """Business days present in any input, in order."""
-        feed_days = self.feed.select(C.feed_date("feed_file").alias(DAY))
-        all_days = feed_days
-        for df in self.staged.values():
-            all_days = all_days.unionByName(df.select(DAY))
-        return business_days(all_days)
-
-    def _snapshot(self, name: str, day: dt.date) -> DataFrame:
-        spec = config.ENTITIES[name]
-        return self.staged[name].where(F.col(DAY) == F.lit(day)).select(*spec.columns)
-
-    def run_day(self, day: dt.date, cutoff: dt.datetime = config.REFERENCE_EXPIRY_CUTOFF) -> ReferenceState:
-        st, store, tag = self.state, self.store, day_tag(day)
-        bl_spec = config.BLACKLIST
-        bl_snap = self._snapshot("blacklist", day)
-        if H.reference_failed_keys(st.histories["blacklist"], bl_snap, bl_spec).limit(1).count() > 0:
-            st.failed_days[day] = "blacklist: a never-seen passport is listed twice"
-            return st
-        st.histories["blacklist"] = store.write(
-            "blacklist", tag, H.apply_reference_day(st.histories["blacklist"], bl_snap, bl_spec, day)
-        )
-
-        load = loads.reference_fact_load(self.feed, day)
-        st.fact = store.write("fact", tag, load.rows)
-        store.write("archive", tag, loads.reference_pick(self.feed, day).select("feed_file").distinct())
-        if load.rejected:
-            st.failed_days[day] = "transactions: file rejected for null or repeated ids"
-
-        for name in SNAPSHOT_ENTITIES:
-            spec = config.ENTITIES[name]
-            new_hist = H.apply_reference_day(st.histories[name], self._snapshot(name, day), spec, day)
-            if name == "cards":
-                # The mart step strips spaces from card numbers stored in the card history.
-                new_hist = new_hist.withColumn("card_num", C.strip_spaces("card_num"))
-            st.histories[name] = store.write(name, tag, new_hist)
-
-        h = st.histories
-        st.marts[day] = store.write(
-            "mart", tag, mart.reference_mart(st.fact, h["terminals"], h["cards"], h["accounts"], h["clients"])
-        )
-        m = st.marts[day]
-        dated = {"marts": m, "facts": st.fact}
-        dated = {name: df.withColumn(DAY, F.lit(day)) for name, df in dated.items()}
-        found = {n: f.drop(DAY) for n, f in rules.reference_findings(**dated, histories=h, cutoff=cutoff).items()}
-        st.findings[day] = found
-        rows = report.build_report(list(found.values()), day, report.max_id(st.report))
-        rows = rows.withColumn("report_date", F.lit(day).cast("date"))
-        rows.write.mode("append").partitionBy("report_date").parquet(store.path("report", "all"))
-        st.report = self.spark.read.parquet(store.path("report", "all")).select(*report.REPORT_COLUMNS)
-        st.appended[day] = st.report.where(F.to_date("report_dt") == F.lit(day))
-        return st
-
-    def run_through(self, last_day: dt.date | None = None) -> ReferenceState:
-        """Run every day up to and including ``last_day`` (default: all days)."""
-        for day in self.days():
-            if last_day is not None and day > last_day:
-                break
-            self.run_day(day)
-        return self.state
+def replace_fact(versions: VersionedTables, feed: DataFrame, day: dt.date) -> DataFrame:
+    """Load the day's transaction file in place of all that the fact held.
+
+    A null or repeated id rejects the file: the fact is then empty, and the ids are kept.
+    """
+    versions.publish(_changed(versions, _fact_parts(versions, feed, day)))
+    return versions.read()[FACT]
+
+
+def publish_month(versions: VersionedTables, month: ReferenceMonth) -> None:
+    """Let daily runs go on from what a month of runs left."""
+    tables = month.histories | {REPORT: month.report}
+    versions.publish([versions.write(name, rows) for name, rows in tables.items()])
+
+
+def run_reference_day(
+    spark: SparkSession,
+    tables: FeedTables,
+    versions: VersionedTables,
+    day: dt.date,
+    cutoff: dt.datetime = config.REFERENCE_EXPIRY_CUTOFF,
+) -> DataFrame:
+    """Run ``day`` on the published state (empty before the first run); the report rows it appends."""
+    state = versions.read()
+    snapshots = {name: day_snapshot(tables, spec, day) for name, spec in config.ENTITIES.items()}
+    before = {n: state[n] if n in state else H.empty_history(spark, snapshots[n], s) for n, s in config.ENTITIES.items()}
+
+    failing = H.reference_failed_keys(before["blacklist"], snapshots["blacklist"], config.BLACKLIST)
+    if not failing.isEmpty():  # then nothing else runs
+        versions.publish(_changed(versions, [versions.write(REJECTED, _rejected(failing, day, "blacklist", "passport_num"))]))
+        return spark.createDataFrame([], report.REPORT_SCHEMA)
+
+    new, h = [], {}
+    for name, spec in config.ENTITIES.items():
+        history = H.apply_reference_day(before[name], snapshots[name], spec, day)
+        if name == "cards":
+            # The mart step strips spaces from card numbers stored in the card history.
+            history = history.withColumn("card_num", C.strip_spaces("card_num"))
+        new.append(versions.write(name, history))
+        h[name] = versions.rows(new[-1])
+    new += _fact_parts(versions, tables.transactions, day)
+    fact = versions.rows(new[-3])
+    new.append(versions.write(MART, mart.reference_mart(fact, h["terminals"], h["cards"], h["accounts"], h["clients"])))
+
+    dated = {"marts": versions.rows(new[-1]), "facts": fact}
+    dated = {name: df.withColumn(DAY, F.lit(day)) for name, df in dated.items()}
+    found = rules.reference_findings(**dated, histories=h, cutoff=cutoff)
+    new.append(versions.write(FINDINGS, report.labelled([f.drop(DAY) for f in found.values()])))
+    rows = report.build_report(versions.rows(new[-1]), day, report.max_id(state.get(REPORT)))
+    new.append(versions.write(REPORT, rows))
+    versions.publish(_changed(versions, new))
+    return versions.rows(new[-1])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cardflow import config
 from cardflow.config import EntitySpec
 from cardflow.functions import columns as C
 from cardflow.operators import history as H
+from cardflow.plans.loads import files_of_day
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import FeedTables
 
@@ -44,9 +46,12 @@ def business_days(df: DataFrame, day: str = DAY) -> list[dt.date]:
     return [r[0] for r in df.select(day).where(F.col(day).isNotNull()).distinct().orderBy(day).collect()]
 
 
-def stage_by_day(store: StateStore, name: str, df: DataFrame, day: str = DAY) -> DataFrame:
-    """Land a multi-day input once, partitioned by business day, so each day reads only its folder."""
-    return store.write(name, "staged", df, partition_by=day)
+def day_snapshot(tables: FeedTables, spec: EntitySpec, day: dt.date) -> DataFrame:
+    """The entity's rows of one business day."""
+    if spec.name in ("terminals", "blacklist"):
+        # The day in the name of a file can be tested in the scan, the date taken from it can't.
+        tables = replace(tables, **{spec.name: files_of_day(getattr(tables, spec.name), day)})
+    return entity_snapshots(tables, spec).where(F.col(DAY) == F.lit(day)).select(*spec.columns)
 
 
 def strict_failed_days(daily: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -12,6 +12,10 @@ from cardflow import config
 from cardflow.operators.history import ts_lit
 from cardflow.operators.ids import assign_block_ids
 
+REPORT_SCHEMA = (
+    "id long, event_dt string, fio string, phone string, passport_num string, "
+    "event_type string, report_dt timestamp_ntz"
+)
 REPORT_COLUMNS = ("id", "event_dt", "fio", "phone", "passport_num", "event_type", "report_dt")
 _FINDING = ("event_dt", "fio", "phone", "passport_num")
 
@@ -28,11 +32,12 @@ def labelled(findings: Sequence[DataFrame], labels: Sequence[str] = config.RULE_
     return out
 
 
-def build_report(findings: Sequence[DataFrame], run_ts: dt.datetime, last_id: Column) -> DataFrame:
+def build_report(rows: DataFrame, run_ts: dt.datetime, last_id: Column) -> DataFrame:
     """Report rows for one run: one block of ids per rule in rule order, continuing after
     ``last_id`` without gaps; ``report_dt`` is the run time.
+
+    ``rows`` come from :func:`labelled`.  They are read twice and should be stored.
     """
-    rows = labelled(findings)
     numbered = assign_block_ids(rows, "_block", [*_FINDING, "event_type"], last_id)
     return numbered.select(
         "id", *_FINDING, "event_type", ts_lit(run_ts).alias("report_dt")

@@ -39,14 +39,11 @@ from cardflow.functions import columns as C
 from cardflow.operators import history as H
 from cardflow.plans import failures, loads, mart
 from cardflow.plans.histories import DAY, business_days, entity_snapshots
+from cardflow.plans.report import REPORT_SCHEMA
 from cardflow.plans.strict import BATCH, StrictState, flagged_since, last_id, strict_month, strict_report
 from cardflow.sources.state import StateStore, day_tag
 from cardflow.sources.tables import FeedTables
 
-REPORT_SCHEMA = (
-    "id long, event_dt string, fio string, phone string, passport_num string, "
-    "event_type string, report_dt timestamp_ntz"
-)
 STEPS = (*config.ENTITIES, "facts", "marts", "report")
 
 

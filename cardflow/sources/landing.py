@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cardflow import config
 from cardflow.functions import columns as C
-from cardflow.session import new_work_dir
 from cardflow.sources import xlsx
 from cardflow.sources.tables import (
     ACCOUNTS,
@@ -30,7 +29,7 @@ from cardflow.sources.tables import (
     FeedTables,
     read_table,
 )
-from cardflow.sources.versions import Part, VersionedTables
+from cardflow.sources.versions import VersionedTables
 
 FILES = "landed_files"
 FEEDS = {config.KIND_TRANSACTIONS: TRANSACTIONS, config.KIND_TERMINALS: TERMINALS, config.KIND_BLACKLIST: BLACKLIST}
@@ -95,18 +94,13 @@ def land_files(spark: SparkSession, folder: str, versions: VersionedTables, arch
         found = found.join(versions.read()[FILES].select("feed_file"), "feed_file", "left_anti")
     new = found.select("path", "feed_file", "kind", "feed_date").collect()
     if new:
-        work = new_work_dir(spark, "landing")
         tables = {
             FEEDS[kind]: _rows_of(spark, kind, [f.path for f in new if f.kind == kind])
             for kind in FEEDS
             if any(f.kind == kind for f in new)
         }
         tables[FILES] = spark.createDataFrame(new, found.select("path", "feed_file", "kind", "feed_date").schema).drop("path")
-        for name, rows in tables.items():
-            # Rows of a file keep together, so each day gets few files.
-            rows.write.partitionBy("feed_date").parquet(f"{work}/{name}")
-            parts.append(Part(name, f"{work}/{name}", rows.schema.json()))
-        versions.publish(parts)
+        versions.publish(parts + [versions.write(name, rows, "feed_date") for name, rows in tables.items()])
     if archive and versions.latest()[1]:
         _archive(spark, delivered_files(spark, folder).join(versions.read()[FILES], "feed_file", "left_semi"), archive)
     return len(new)

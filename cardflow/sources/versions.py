@@ -49,6 +49,12 @@ class VersionedTables:
         number = max((r.version for r in records), default=0)
         return number, [Part(*r[1:]) for r in records if r.version == number]
 
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Part:
+        """Write ``rows`` to a new folder, which readers see once it is published."""
+        path = f"{self.root}/{table}/{uuid.uuid4().hex[:12]}"
+        (rows.write.partitionBy(partition_by) if partition_by else rows.write).parquet(path)
+        return Part(table, path, rows.schema.json())
+
     def publish(self, parts: list[Part]) -> int:
         """Make ``parts`` the latest version; returns its number."""
         number = self.latest()[0] + 1
@@ -60,7 +66,9 @@ class VersionedTables:
         """All tables of the latest version."""
         tables: dict[str, list[DataFrame]] = {}
         for part in self.latest()[1]:
-            schema = StructType.fromJson(json.loads(part.schema))
-            rows = self.spark.read.schema(schema).parquet(part.path).select(*schema.names).where(part.kept)
-            tables.setdefault(part.table, []).append(rows)
+            tables.setdefault(part.table, []).append(self.rows(part))
         return {name: reduce(DataFrame.unionByName, rows) for name, rows in tables.items()}
+
+    def rows(self, part: Part) -> DataFrame:
+        schema = StructType.fromJson(json.loads(part.schema))
+        return self.spark.read.schema(schema).parquet(part.path).select(*schema.names).where(part.kept)

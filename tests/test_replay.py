@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
-from pyspark.sql import functions as F
-
-from cardflow.plans.daily import ReferenceRun
+from cardflow import jobs
+from cardflow.plans import daily
 from cardflow.plans.replay import reference_month
-from cardflow.session import new_work_dir
+from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import read_feed_tables
+from cardflow.sources.versions import VersionedTables
 from tests.helpers import data_dir, spark_rows
+from tests.small_feeds import day, feed_tables
 
-FIRST_DAYS = 4
+LAST = dt.date(2021, 3, 3)
 
 
 def _strip_ids(rows):
@@ -29,19 +32,55 @@ def _block_starts(rows):
 
 
 def test_reference_month_equals_daily_runs(spark):
-    tables = read_feed_tables(spark, data_dir("sf0.001"))
-    run = ReferenceRun(spark, tables, StateStore(spark, new_work_dir(spark, "test-fold")))
-    days = run.days()[:FIRST_DAYS]
-    for d in days:
-        run.run_day(d)
-    month = reference_month(spark, tables, StateStore(spark, new_work_dir(spark, "test-month")), through=days[-1])
-    slow = run.state.report.collect()
-    fast = month.report.collect()
+    root = data_dir("sf0.001")
+    tables = read_feed_tables(spark, root)
+    month = reference_month(spark, tables, StateStore(spark, new_work_dir(spark, "test-month")), through=LAST)
+    # Each day goes on from what the one before left on disk.
+    state = new_work_dir(spark, "test-daily")
+    for d in month.days:
+        appended = jobs.reference_day_on_state(spark, root, state, d).collect()
+        assert {r.report_dt.date() for r in appended} <= {d}
+        left = VersionedTables(spark, state).read()
+        # The fact holds this day's rows only, and so does the mart, multiplied by all versions.
+        assert spark_rows(month.day(month.facts, d)) == spark_rows(left["fact"]), d
+        assert spark_rows(month.day(month.marts, d)) == spark_rows(left["mart"].distinct()), d
+    slow, fast = left["report"].collect(), month.report.collect()
     # Same findings; ids are 1..n in (day, rule) blocks either way.
     assert _strip_ids(fast) == _strip_ids(slow)
-    assert sorted(r["id"] for r in fast) == list(range(1, len(fast) + 1))
+    for rows in (fast, slow):
+        assert sorted(r["id"] for r in rows) == list(range(1, len(rows) + 1))
     assert _block_starts(fast) == _block_starts(slow)
-    # Each day's distinct mart rows agree with the fully multiplied mart of that day.
-    for d in days:
-        full = run.state.marts[d].distinct()
-        assert spark_rows(month.day(month.marts, d)) == spark_rows(full), d
+    for name, history in month.histories.items():
+        assert spark_rows(left[name].select(*history.columns)) == spark_rows(history), name
+
+    # Loading the last day again appends its findings again and changes no history.
+    again = jobs.reference_day_on_state(spark, root, state, d).collect()
+    after = VersionedTables(spark, state).read()
+    assert _strip_ids(again) == _strip_ids([r for r in slow if r.report_dt.date() == d])
+    assert after["report"].count() == len(slow) + len(again)
+    assert spark_rows(after["clients"]) == spark_rows(left["clients"])
+
+
+def test_rejected_deliveries_are_kept_by_key(spark):
+    """A repeated transaction id empties the fact; a new passport listed twice stops the day."""
+    configure(spark)
+    tables = feed_tables(spark, 2, seed=2)
+    first, second = day(0), day(1)
+    twice = tables.transactions.where(f"feed_file like '%{first:%d%m%Y}%'").limit(1)
+    passport = f"'777' passport_num, DATE'{first}' entry_dt, 'passport_blacklist_{second:%d%m%Y}.xlsx' feed_file"
+    tables = replace(
+        tables,
+        transactions=tables.transactions.unionByName(twice),
+        blacklist=tables.blacklist.unionByName(spark.range(2).selectExpr(*passport.split(", "))),
+    )
+    versions = VersionedTables(spark, new_work_dir(spark, "test-rejected"))
+    assert daily.run_reference_day(spark, tables, versions, first).count() == 0
+    state = versions.read()
+    assert state["fact"].count() == 0 and state["clients"].count() > 0
+    assert daily.run_reference_day(spark, tables, versions, second).count() == 0
+    after = versions.read()
+    assert spark_rows(after["clients"]) == spark_rows(state["clients"])
+    assert spark_rows(after["rejected_keys"]) == {
+        (first, "transactions", twice.first().transaction_id): 1,
+        (second, "blacklist", "777"): 1,
+    }
