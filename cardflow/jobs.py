@@ -106,16 +106,16 @@ def _store(spark: SparkSession, label: str):
 def _reference_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
     from cardflow.plans import histories
 
-    spec = config.ENTITIES[entity]
-    return histories.reference_history_job(
-        spark, _inputs(spark, root), spec, _store(spark, f"{entity}-history")
-    )
+    store = _store(spark, f"{entity}-history")
+    rows = histories.reference_history_job(spark, _inputs(spark, root), config.ENTITIES[entity], store)
+    return store.write(f"{entity}_history", "loaded", rows)
 
 
 def _strict_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
     from cardflow.plans import histories
 
-    return histories.strict_history_job(_inputs(spark, root), config.ENTITIES[entity])
+    rows = histories.strict_history_job(_inputs(spark, root), config.ENTITIES[entity])
+    return _store(spark, f"{entity}-history").write(f"{entity}_history", "loaded", rows)
 
 
 def client_history_load(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +212,7 @@ def transaction_mart_build(spark: SparkSession, root: str, day: _dt.date = FIRST
     from cardflow.plans.replay import day_full_mart
 
     m = _reference_month(spark, root, day)
-    return day_full_mart(m.facts, m.histories, day)
+    return _store(spark, "reference-mart").write("mart", "current", day_full_mart(m.facts, m.histories, day))
 
 
 def _finding(spark: SparkSession, root: str, day: _dt.date, rule: str) -> DataFrame:
