@@ -30,6 +30,8 @@ from cardflow.llm.words import blocks
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Marks a word whose ids depend on the blanks around it.
 _UNSURE = np.uint32(0xFFFFFFFF)
+#: What such a word begins or ends with: a blank, or nothing.
+_EDGES = {"", *(c for c in map(chr, range(0x3001)) if c.isspace())}
 
 
 def _varint(n: int) -> bytes:
@@ -85,19 +87,22 @@ class ByteBpe:
         self.whole: dict[bytes, int] = {}
         spelled = self.model.encode([t.decode("latin-1").translate(self.letters) for t in tokens], num_threads=1)
         self.whole = {t: i + 1 for i, (t, ids) in enumerate(zip(tokens, spelled, strict=True)) if ids != [i + 1]}
-        self.cache = PieceCache(self._encode_words, most=700_000)
+        self.cache = PieceCache(self._encode_words, most=1_200_000)
 
     def _merge(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the parts of a split in a row, and how many each part has."""
-        data = [part.encode() for part in parts]
+        places = {part: i for i, part in enumerate(dict.fromkeys(parts))}
+        data = [part.encode() for part in places]
         # Byte 255 is in no text, so it can keep the parts apart while all are written as letters.
         lettered = b"\xff".join(data).decode("latin-1").translate(self.letters).split(self.letters[255])
         ids = self.model.encode(lettered, num_threads=1) if parts else []
         for i, part in enumerate(data) if self.whole else ():
             if part in self.whole:
                 ids[i] = [self.whole[part]]
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
-        return self.numbers[flat], np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        flat = self.numbers[np.fromiter(chain.from_iterable(ids), dtype=np.int64)]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        at = np.fromiter(map(places.__getitem__, parts), dtype=np.int64, count=len(parts))
+        return gather(flat, (np.cumsum(sizes) - sizes)[at], sizes[at]), sizes[at]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the stretches between spaces; :data:`_UNSURE` for those next to another blank."""
@@ -105,7 +110,7 @@ class ByteBpe:
         ends = np.array([i for i, part in enumerate(parts) if part == "\0"])
         flat, sizes = self._merge([part for part in parts if part != "\0"])
         lengths = np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends - np.arange(len(ends))], prepend=0)
-        unsure = [i for i, w in enumerate(words) if w in ("", " ") or w[w[0] == " "].isspace() or w[-1].isspace()]
+        unsure = [i for i, w in enumerate(words) if w[-1:] in _EDGES or (w[1] if w[0] == " " else w[0]) in _EDGES]
         if unsure:
             parts = np.split(flat, np.cumsum(lengths)[:-1])
             for i in unsure:
