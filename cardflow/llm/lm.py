@@ -1,31 +1,26 @@
 """Score texts with a log-bilinear language model trained on the corpus itself.
 
-**Counts.**  Spark counts every word of the training documents.  They give the unigram
-score, and the chance of a word within its class.
-
-**Model.**  The most frequent words are symbols of their own; the others share a class
-with words of the same ending, and the end of a text is a symbol too.  The model predicts
-a symbol from the one before it: the score of ``next`` after ``previous`` is the product of
-their learned vectors plus a bias.  It learns by noise-contrastive estimation, telling
-symbol pairs of the corpus from pairs whose second symbol is drawn at random.  All it needs
-of the corpus is how often each pair occurs, a table of fixed size that Spark sums up over
-all training texts, so training sees every token and takes the same time at any scale.
-
-One matrix product per task gives the normalised chances of all symbols after each other.  A
-word's chance is that of its symbol, times its chance within the class.
-
-**Word pairs.**  Spark also counts every pair of neighbouring words, of all words of the corpus,
-so what is known grows with it.  The model above is the prior of these counts: ``next``
-follows ``previous`` with the chance ``(again + firsts * prior) / n``, where ``again`` is how often
-the pair occurred after its first time, ``firsts`` how many different pairs begin with
-``previous``, and ``n`` how often it occurs.  First times go to the prior, or each training text
-would vouch for its own pairs.  All chances after a word, with one unseen word per class, add up
-to 1.
+**Vocabulary.**  Spark counts every word of the training documents.  Each word with at least
+``LEAST`` occurrences is an entry of its own, so the vocabulary grows with the corpus.  Rarer
+words with similar endings share an entry, and the end of a text is one too.  A rare word's
+chance within its entry follows its count.
+
+**Model.**  Entries belong to classes.  The chance of the next entry after a previous one is that of
+its class, times that of the entry within the class.  Both are log-bilinear: the class's follows
+from the product of the previous entry's vector with the class's, the entry's from the
+product of its own vector with that of the group of alike entries that the previous one is in.
+So both steps are normalised over a few thousand sums, whatever the size of the vocabulary, and all
+chances after a word add up to 1.
+
+**Training** is noise-contrastive: vectors are fitted to tell the pairs of the corpus from pairs
+whose second half is drawn at random.  Spark counts which classes follow each entry, and after which
+groups each entry comes, over all tokens.  The vectors of classes are learned from a small table;
+then every entry's own vectors are fitted, independently of each other, in Spark tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,49 +32,65 @@ from pyspark.sql import functions as F
 from cardflow.llm.storage import stored
 from cardflow.llm.words import Block, blocks, mix
 
-#: Symbols: the end of a text, frequent words, and classes of other words.
-WORDS, CLASSES = 1535, 512
-SYMBOLS = 1 + WORDS + CLASSES
-#: Words whose counts every task holds; the counts of all others are joined.
-COMMON = 1 << 16
-#: Word pairs that every task holds; all others are joined.
-COMMON_PAIRS = 1 << 17
-#: Stands for the end of a text among the hashes of words.
-END = np.uint64(0x5851F42D4C957F2D)
-WIDTH, STEPS, NOISE = 32, 150, 10
-#: Pull of all vectors towards zero, in pairs; it matters where the corpus is small.
-PRIOR = 4.0
+#: Occurrences that give a word an entry of its own.  An entry takes about 200 bytes of a task's memory.
+LEAST = 5
+#: Classes of words; the end of a text is one more.
+CLASSES = 1500
+#: Groups of previous entries that an entry's chance within its class depends on.
+GROUPS = 128
+WIDTH, STEPS, NOISE = 16, 150, 10
+#: Pull of vectors towards where they begin, in pairs; it matters for entries with few of them.
+PRIOR = 1.0
 
 
 @dataclass
 class Lexicon:
-    """Counts of common words (sorted by hash), their symbols, and totals of the classes."""
+    """The words with entries, sorted by hash, and what is known of the other entries.
+
+    Entries are these words, then the rare words of each class, then the end of a text.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
-    class_log_total: np.ndarray
-    log_total: float
-    n_tokens: int
+    classes: np.ndarray
+    #: Of each class's rare words: counts, each with 0.5 added, and 0.5 for one that was never seen.
+    rare_totals: np.ndarray
     n_texts: int
-    #: How often pairs starting with each common word occurred again.
-    again: np.ndarray
+    n_tokens: int
+    log_total: float
+
+    @property
+    def size(self) -> int:
+        return len(self.hashes) + CLASSES + 1
 
     @cached_property
-    def counts_of_symbols(self) -> np.ndarray:
-        """The counts of the words that are symbols of their own, by symbol."""
-        out = np.zeros(1 + WORDS, dtype=np.int64)
-        out[self.symbols] = self.counts
-        return out
-
-    def look_up(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's index among the common words (-1: none) and its symbol."""
-        symbols = 1 + WORDS + classes(block)
-        if not len(self.hashes):
-            return np.full(len(symbols), -1), symbols
-        at = np.minimum(np.searchsorted(self.hashes, block.hashes), len(self.hashes) - 1)
-        at = np.where(self.hashes[at] == block.hashes, at, -1)
-        return at, np.where((at >= 0) & (self.symbols[at] > 0), self.symbols[at], symbols)
+    def class_of(self) -> np.ndarray:
+        """The class of each entry."""
+        return np.concatenate([self.classes, np.arange(CLASSES + 1)])
+
+    @cached_property
+    def log_share(self) -> np.ndarray:
+        """The log share of each entry in its class."""
+        totals = np.concatenate([self.counts, self.rare_totals, [self.n_texts + 0.5]])
+        return np.log(totals / np.bincount(self.class_of, totals)[self.class_of])
+
+    def line(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Entries of all words and ends of texts in a row, and where the ends are."""
+        words = len(self.hashes) + classes(block)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, block.hashes), len(self.hashes) - 1)
+            words = np.where(self.hashes[at] == block.hashes, at, words)
+        ends = block.bounds[1:] + np.arange(block.n_rows)
+        line = np.full(len(words) + block.n_rows, self.size - 1)
+        inside = np.ones(len(line), dtype=bool)
+        inside[ends] = False
+        line[inside] = words
+        return line, ends
+
+
+def previous(line: np.ndarray) -> np.ndarray:
+    """What comes before each place; a text begins after the end of another."""
+    return np.concatenate([line[-1:], line[:-1]])
 
 
 def classes(block: Block) -> np.ndarray:
@@ -99,95 +110,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c) for c in columns], ["word", "class", "n"])
 
 
-def _neighbours(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word or end of text and of what comes before it."""
-    ends = block.bounds[1:] + np.arange(block.n_rows)
-    line = np.full(len(block.hashes) + block.n_rows, END)
-    inside = np.ones(len(line), dtype=bool)
-    inside[ends] = False
-    line[inside] = block.hashes
-    return np.concatenate([[END], line[:-1]]), line
-
-
-def _pair_keys(previous: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """One hash for each pair; ``_pair_key`` is the same in Spark."""
-    return ((previous << np.uint64(1)) | (previous >> np.uint64(63))) ^ following
-
-
-def _pair_key(previous: str, following: str) -> Column:
-    turned = F.shiftleft(previous, 1).bitwiseOR(F.shiftrightunsigned(previous, 63))
-    return turned.bitwiseXOR(F.col(following))
-
-
-def _count_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch.column(0), most=1 << 23, lower=True):
-            previous, following = _neighbours(block)
-            _, first, n = np.unique(_pair_keys(previous, following), return_index=True, return_counts=True)
-            columns = [previous[first].view(np.int64), following[first].view(np.int64), n.astype(np.int64)]
-            yield pa.record_batch([pa.array(c) for c in columns], ["previous", "following", "n"])
-
-
-def _symbol_rows(block: Block, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of a block with the end of each text, where the ends are, and common indexes."""
-    at, symbols = lexicon.look_up(block)
-    ends = block.bounds[1:] + np.arange(block.n_rows)
-    line = np.zeros(len(symbols) + block.n_rows, dtype=np.int64)
-    inside = np.ones(len(line), dtype=bool)
-    inside[ends] = False
-    line[inside] = symbols
-    return line, ends, at
-
-
-def _count_pairs(lexicon: Lexicon):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
-        for batch in batches:
-            for block in blocks(batch.column(0), lower=True):
-                line, _, _ = _symbol_rows(block, lexicon)
-                np.add.at(pairs, np.concatenate([[0], line[:-1]]) * SYMBOLS + line, 1)
-        yield from _rows_of(pairs.reshape(SYMBOLS, SYMBOLS))
-
-    return count
-
-
-def _rows_of(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(table.any(axis=1))
-    for part in np.array_split(used, max(1, len(used) // 256)):
-        rows = [table[i].astype("<i8").tobytes() for i in part]
-        yield pa.record_batch([pa.array(part, pa.int32()), pa.array(rows, pa.binary())], ["previous", "counts"])
-
-
-def _add_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for previous, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            own = table.setdefault(previous, np.zeros(SYMBOLS, dtype=np.int64))
-            own += np.frombuffer(counts, dtype="<i8")
-    rows = [v.tobytes() for v in table.values()]
-    yield pa.record_batch([pa.array(list(table), pa.int32()), pa.array(rows, pa.binary())], ["previous", "counts"])
-
-
 @dataclass
 class LogBilinear:
-    """Vectors of the previous and the next symbol, and a bias for the next."""
+    """Vectors of the previous and the next class, and a bias for the next."""
 
     before: np.ndarray
     after: np.ndarray
     bias: np.ndarray
 
-    def log10_chances(self) -> np.ndarray:
-        """Normalised log10 chance of each symbol (column) after each other one (row)."""
-        scores = self.before @ self.after.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return (scores / np.log(10)).astype(np.float32)
-
 
 def train(pairs: np.ndarray, steps: int = STEPS, width: int = WIDTH, noise: int = NOISE) -> LogBilinear:
     """Fit a model to a table of pair counts by noise-contrastive estimation.
 
-    Noise follows the symbols' own frequencies, ``noise`` draws per pair; as the counts are
+    Noise follows the classes' own frequencies, ``noise`` draws per pair; as the counts are
     known, their expected number stands for the draws.
     """
     pairs = pairs.astype(np.float32)
@@ -208,7 +143,7 @@ def train(pairs: np.ndarray, steps: int = STEPS, width: int = WIDTH, noise: int
         wrong += 1
         np.divide(pairs + drawn, wrong, out=wrong)
         wrong -= pairs
-        # Frequent symbols have larger gradients; Adam evens that out.
+        # Frequent classes have larger gradients; Adam evens that out.
         slopes = [wrong @ after, wrong.T @ before, wrong.sum(axis=0)]
         rate = 0.05 * (1 - (step - 1) / steps) + 0.001
         for value, slope, m, v in zip(values, slopes, first, second, strict=True):
@@ -220,70 +155,212 @@ def train(pairs: np.ndarray, steps: int = STEPS, width: int = WIDTH, noise: int
     return LogBilinear(values[0], values[1], values[2] + log_share)
 
 
+def fit_rows(
+    seen: np.ndarray, drawn: np.ndarray, features: np.ndarray, offset: np.ndarray, start: np.ndarray, steps: int = 8
+) -> np.ndarray:
+    """For each row the vector that best tells what was ``seen`` from what was ``drawn`` as noise.
+
+    Both count cases by column; a case of column ``j`` is taken for real with the log odds
+    ``offset[j] + vector @ features[j]``.  Vectors are pulled towards ``start``.  The problem is convex,
+    and Newton's method solves many rows at once.
+    """
+    x, every = start.copy(), seen + drawn
+    for _ in range(steps):
+        odds = 1 / (1 + np.exp(-np.clip(offset + x @ features.T, -30, 30)))
+        slope = (seen - every * odds) @ features - PRIOR * (x - start)
+        curve = np.einsum("bm,mi,mj->bij", every * odds * (1 - odds), features, features, optimize=True)
+        step = np.linalg.solve(curve + PRIOR * np.eye(x.shape[1]), slope[:, :, None])[:, :, 0]
+        x += step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True))
+    return x
+
+
+def _fit_entries(fit: Callable[[np.ndarray, np.ndarray], np.ndarray], columns: int):
+    """Fit the vectors of entries given as ``entry``, ``other`` (columns that are not 0) and ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                entries, others, n = part.columns
+                counts = np.zeros((len(part), columns))
+                rows = np.repeat(np.arange(len(part)), others.value_lengths().to_numpy())
+                counts[rows, others.flatten().to_numpy()] = n.flatten().to_numpy()
+                vectors = [v.astype("<f4").tobytes() for v in fit(entries.to_numpy(), counts)]
+                yield pa.record_batch([entries, pa.array(vectors, pa.binary())], ["entry", "vector"])
+
+    return run
+
+
+def _count_pairs(lexicon, keys: Callable[[Lexicon, np.ndarray], tuple[np.ndarray, np.ndarray]], columns: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0), most=1 << 23, lower=True):
+                entries, others = keys(lexicon.value, lexicon.value.line(block)[0])
+                pairs, n = np.unique(entries * columns + others, return_counts=True)
+                found = [(pairs // columns).astype(np.int32), (pairs % columns).astype(np.int32), n.astype(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in found], ["entry", "other", "n"])
+
+    return count
+
+
+def _pair_table(training: DataFrame, lexicon, keys, columns: int, label: str) -> DataFrame:
+    """How often each entry meets each of ``columns`` others: two arrays per entry."""
+    pairs = training.mapInArrow(_count_pairs(lexicon, keys, columns), "entry int, other int, n long")
+    summed = pairs.groupBy("entry", "other").agg(F.sum("n").alias("n"))
+    met = F.collect_list(F.struct("other", "n")).alias("met")
+    return stored(summed.groupBy("entry").agg(met).select("entry", "met.other", "met.n"), label)
+
+
+def _summed(table: DataFrame, number: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """The rows of a pair table added up by ``number[entry]``."""
+    shared = table.sparkSession.sparkContext.broadcast(number)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            entries, others, n = batch.columns
+            rows = np.repeat(shared.value[entries.to_numpy()], others.value_lengths().to_numpy())
+            np.add.at(total, (rows, others.flatten().to_numpy()), n.flatten().to_numpy())
+        at = total.nonzero()
+        yield pa.record_batch([pa.array(c) for c in (*at, total[at])], ["row", "other", "n"])
+
+    out = np.zeros(shape)
+    sums = table.mapInArrow(add, "row long, other long, n long").groupBy("row", "other").agg(F.sum("n").alias("n")).toArrow()
+    if len(sums):
+        out[sums["row"].to_numpy(), sums["other"].to_numpy()] = sums["n"].to_numpy()
+    return out
+
+
+def _vectors(fitted: DataFrame, start: np.ndarray) -> np.ndarray:
+    """The fitted vectors of all entries; those that met nothing keep ``start``."""
+    out = start.astype(np.float32)
+    rows = fitted.toArrow()
+    if len(rows):
+        out[rows["entry"].to_numpy()] = np.frombuffer(b"".join(rows["vector"].to_pylist()), "<f4").reshape(len(rows), -1)
+    return out
+
+
+def _group(vectors: np.ndarray, counts: np.ndarray, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of alike vectors, each entry weighing as often as it occurs, and everyone's nearest one."""
+    centres = vectors[np.argsort(-counts, kind="stable")[:GROUPS]].astype(np.float64)
+    for step in range(rounds + 1):
+        nearest = np.concatenate(
+            [((centres**2).sum(1) - 2 * part @ centres.T).argmin(1) for part in np.array_split(vectors, len(vectors) // 16384 + 1)]
+        )
+        if step < rounds:
+            weight = np.bincount(nearest, counts, len(centres))
+            sums = np.stack([np.bincount(nearest, counts * v, len(centres)) for v in vectors.T], 1)
+            centres = np.where(weight[:, None] > 0, sums / np.maximum(weight, 1e-9)[:, None], centres)
+    return centres, nearest
+
+
+@dataclass
+class LanguageModel:
+    """Chances of entries after each other (see the module's description)."""
+
+    lexicon: Lexicon
+    #: Of each entry as the previous one: its vector and its group.
+    before: np.ndarray
+    group: np.ndarray
+    #: Of each class: its vector and bias.
+    class_vectors: np.ndarray
+    class_bias: np.ndarray
+    #: Of each entry as the next one: its vector with a bias; of each group: its vector with a 1.
+    after: np.ndarray
+    group_vectors: np.ndarray
+
+    @cached_property
+    def _class_norm(self) -> np.ndarray:
+        parts = np.array_split(self.before, len(self.before) // 4096 + 1)
+        return np.concatenate([np.log(np.exp(p @ self.class_vectors.T + self.class_bias).sum(1)) for p in parts])
+
+    @cached_property
+    def _entry_norm(self) -> np.ndarray:
+        own, share = self.lexicon.class_of, self.lexicon.log_share
+        sums = [np.bincount(own, np.exp(share + self.after @ g), CLASSES + 1) for g in self.group_vectors]
+        return np.log(np.stack(sums, 1))
+
+    def log_chances(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The natural log chance of each entry ``after`` following the one ``before`` it."""
+        own, group = self.lexicon.class_of[after], self.group[before]
+        of_class = np.einsum("ij,ij->i", self.before[before], self.class_vectors[own]) + self.class_bias[own]
+        inside = np.einsum("ij,ij->i", self.after[after], self.group_vectors[group]) + self.lexicon.log_share[after]
+        return of_class - self._class_norm[before] + inside - self._entry_norm[own, group]
+
+
+def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
+    """Fit all vectors to the texts of ``training``."""
+    context = training.sparkSession.sparkContext
+    shared, n = context.broadcast(lexicon), CLASSES + 1
+    own = lexicon.class_of
+
+    following = _pair_table(training, shared, lambda lex, line: (previous(line), lex.class_of[line]), n, "classes-after")
+    pairs = _summed(following, own, (n, n))
+    general = train(pairs)
+    share = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * n)
+    offset = general.bias - np.log(share * NOISE)
+    start = general.before.astype(np.float64)
+
+    def fit_before(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        drawn = NOISE * counts.sum(1, keepdims=True) * share
+        return fit_rows(counts, drawn, general.after.astype(np.float64), offset, start[shared.value.class_of[entries]])
+
+    before = _vectors(following.mapInArrow(_fit_entries(fit_before, n), "entry int, vector binary"), start[own])
+    counts = np.concatenate([lexicon.counts, lexicon.rare_totals, [lexicon.n_texts]]).astype(np.float64)
+    centres, group = _group(before, counts)
+    groups = context.broadcast(group)
+
+    preceding = _pair_table(training, shared, lambda lex, line: (line, groups.value[previous(line)]), len(centres), "groups-before")
+    by_class = _summed(preceding, own, (n, len(centres)))
+    features = np.column_stack([centres, np.ones(len(centres))])
+
+    def fit_after(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        lex = shared.value
+        drawn = NOISE * by_class[lex.class_of[entries]] * np.exp(lex.log_share[entries])[:, None]
+        nothing = np.zeros((len(entries), features.shape[1]))
+        return fit_rows(counts, drawn, features, np.full(len(features), -np.log(NOISE)), nothing)
+
+    after = _vectors(preceding.mapInArrow(_fit_entries(fit_after, len(centres)), "entry int, vector binary"), np.zeros((lexicon.size, features.shape[1])))
+    return LanguageModel(lexicon, before, group, general.after, general.bias, after, features.astype(np.float32))
+
+
 def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def _score(lexicon: Lexicon, model: LogBilinear, pair_keys: np.ndarray, pair_gains: np.ndarray):
-    """For each text a row with what common words, common pairs and the model say about it, and a
-    row for each distinct other word and each other pair in it, whose counts are still to be joined."""
+def _score(shared):
+    """For each text a row with what the model and the words with entries say about it, and a row for
+    each distinct other word in it, whose count is still to be joined."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = model.log10_chances()
-        within = np.concatenate([np.zeros(1 + WORDS), -lexicon.class_log_total])
-        counted = np.log10(np.append(lexicon.counts, 0) + 0.5)
-        counted[-1] = 0.0  # of words that are not common: joined later
-        led = np.append(np.log10(1 - lexicon.again / lexicon.counts), 0.0)
-        end_count = np.log10(lexicon.n_texts + 0.5)
+        model: LanguageModel = shared.value
+        lexicon, n_words = model.lexicon, len(model.lexicon.hashes)
+        counted = np.concatenate([np.log10(lexicon.counts + 0.5), np.zeros(CLASSES + 1)])
+        within = np.concatenate([np.zeros(n_words), -np.log10(lexicon.rare_totals), [0.0]])
         for batch in batches:
             text_hashes = batch.column(1).to_numpy().view(np.uint64)
             for block in blocks(batch.column(2), lower=True):
-                line, ends, common = _symbol_rows(block, lexicon)
-                said = chances[np.concatenate([[0], line[:-1]]), line] + within[line]
-                words = np.delete(line, ends)
-                log_counts = counted[common]
-                # The prior of each token, for each time that its word occurs.
-                prior = said.astype(np.float64)
-                prior[ends] -= end_count
-                own_symbol = np.flatnonzero((line > 0) & (line <= WORDS))
-                prior[own_symbol] -= np.log10(lexicon.counts_of_symbols[line[own_symbol]] + 0.5)
-                keys = _pair_keys(*_neighbours(block))
-                at = np.minimum(np.searchsorted(pair_keys, keys), len(pair_keys) - 1)
-                held = pair_keys[at] == keys
-                gained = np.where(held, np.log10(1 + pair_gains[at] / 10.0**prior), 0.0)
-                open_pairs = np.flatnonzero(~held)
-                pair_rows = np.searchsorted(ends, open_pairs)
-                rare = np.flatnonzero(common < 0)
+                line, ends = lexicon.line(block)
+                said = model.log_chances(previous(line), line) / np.log(10) + within[line]
+                words, texts = np.delete(line, ends), np.arange(block.n_rows)
+                rare = np.flatnonzero(words >= n_words)
                 rare = rare[np.lexsort((block.hashes[rare], block.rows[rare]))]
                 new = np.ones(len(rare), dtype=bool)
                 new[1:] = (np.diff(block.rows[rare]) != 0) | (block.hashes[rare][1:] != block.hashes[rare][:-1])
                 first = np.flatnonzero(new)
-                texts = np.arange(block.n_rows)
                 own = mix(text_hashes[block.first_row + texts])  # any value that spreads the rows
-                rows = pa.array(block.first_row + np.concatenate([texts, block.rows[rare[first]], pair_rows]))
-                padding = np.zeros(len(first) + len(open_pairs), dtype=np.int64)
-                no_pairs = np.zeros(len(open_pairs), dtype=np.int64)
+                rows = pa.array(block.first_row + np.concatenate([texts, block.rows[rare[first]]]))
+                padding = np.zeros(len(first), dtype=np.int64)
                 columns = {
                     "doc_id": batch.column(0).take(rows),
                     "text_hash": batch.column(1).take(rows),
-                    "word": np.concatenate([own, block.hashes[rare[first]], keys[open_pairs]]).view(np.int64),
-                    "times": np.concatenate([0 * texts, np.diff(np.append(first, len(rare))), no_pairs]),
+                    "word": np.concatenate([own, block.hashes[rare[first]]]).view(np.int64),
+                    "times": np.concatenate([0 * texts, np.diff(np.append(first, len(rare)))]),
                     "n_texts": np.concatenate([0 * texts + 1, padding]),
                     "n_tokens": np.concatenate([np.diff(block.bounds) + 1, padding]),
-                    "n_known": np.concatenate([_row_sums(common >= 0, block.bounds), padding]),
-                    "base": np.concatenate([_row_sums(log_counts, block.bounds), padding]),
-                    "model": np.concatenate(
-                        [
-                            _row_sums(said, np.concatenate([[0], ends + 1]))
-                            + _row_sums(gained, np.concatenate([[0], ends + 1]))
-                            + _row_sums(np.where(words > WORDS, log_counts, 0.0) + led[common], block.bounds),
-                            padding,
-                        ]
-                    ),
-                    "prior": pa.array(
-                        np.concatenate([np.zeros(len(texts) + len(first)), prior[open_pairs]]),
-                        mask=np.arange(len(rows)) < len(texts) + len(first),
-                    ),
+                    "n_known": np.concatenate([_row_sums(words < n_words, block.bounds), padding]),
+                    "base": np.concatenate([_row_sums(counted[words], block.bounds), padding]),
+                    "model": np.concatenate([_row_sums(said, np.concatenate([[0], ends + 1])), padding]),
                 }
                 yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
@@ -291,48 +368,19 @@ def _score(lexicon: Lexicon, model: LogBilinear, pair_keys: np.ndarray, pair_gai
 
 
 def _lexicon(words: DataFrame, n_texts: int) -> Lexicon:
-    """The common words and the totals of the classes; ``words`` has every word's count."""
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    symbols = np.where(np.arange(len(top)) < WORDS, np.arange(len(top)) + 1, 0)
-    classed = words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()
+    """The words with entries and the totals of the classes; ``words`` has every word's count."""
+    top = words.where(F.col("n") >= LEAST).select("word", "n", "class").toArrow()
+    hashes, counts, own = (top[c].to_numpy() for c in ("word", "n", "class"))
+    order = np.argsort(hashes.view(np.uint64))
+    rare = F.col("n") < LEAST
+    sums = (F.sum("n"), F.count(F.lit(1)), F.sum(F.when(rare, F.col("n") + 0.5).otherwise(0.0)))
     totals = np.full(CLASSES, 0.5)
     n, distinct = n_texts, min(n_texts, 1)
-    for number, tokens, kinds in classed:
-        totals[number] += tokens + 0.5 * kinds
+    for number, tokens, kinds, rest in words.groupBy("class").agg(*sums).collect():
+        totals[number] += rest
         n, distinct = n + tokens, distinct + kinds
-    own_class, own_n = top["class"].to_numpy()[:WORDS], top["n"].to_numpy()[:WORDS]
-    np.subtract.at(totals, own_class, own_n + 0.5)  # these are symbols of their own
-    return Lexicon(
-        top["word"].to_numpy().view(np.uint64)[order],
-        top["n"].to_numpy()[order],
-        symbols[order],
-        np.log10(totals),
-        float(np.log10(n + 0.5 * (distinct + 1))),
-        n,
-        n_texts,
-        top["again"].to_numpy()[order],
-    )
-
-
-def _repeated_pairs(training: DataFrame) -> DataFrame:
-    """How often each pair of neighbours occurred again after its first time."""
-    pairs = training.mapInArrow(_count_word_pairs, "previous long, following long, n long")
-    counts = pairs.groupBy("previous", "following").agg(F.sum("n").alias("n")).where("n >= 2")
-    return stored(counts.select("previous", "following", (F.col("n") - 1).alias("again")), "pairs")
-
-
-def _pair_gains(pairs: DataFrame, words: DataFrame, n_texts: int, after_end: int) -> DataFrame:
-    """For each pair its repeats, by the occurrences of its second word and the firsts of its first."""
-    # Common words are in many pairs: their counts go to the pairs, not the pairs to them.
-    end = words.sparkSession.createDataFrame([(int(END.view(np.int64)), n_texts, after_end)], "word long, n long, again long")
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n", "again").unionByName(end)
-    for side, value in (("following", F.col("n") + 0.5), ("previous", F.col("n") - F.col("again"))):
-        near, far = (t.select(F.col("word").alias(side), value.alias(f"{side}_n")) for t in (common, words))
-        rest = pairs.join(F.broadcast(near), side, "left_anti").join(far, side)
-        pairs = pairs.join(F.broadcast(near), side).unionByName(rest)
-    gain = F.col("again") / (F.col("following_n") * F.col("previous_n"))
-    return pairs.select(_pair_key("previous", "following").alias("word"), gain.alias("gain"), "again")
+    log_total = float(np.log10(n + 0.5 * (distinct + 1)))
+    return Lexicon(hashes.view(np.uint64)[order], counts[order], own[order].astype(np.int64), totals, n_texts, n, log_total)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -357,53 +405,24 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         "words",
     )
     n_texts = training.count()
-    repeated = _repeated_pairs(training)
-    led = repeated.groupBy(F.col("previous").alias("word")).agg(F.sum("again").alias("again"))
-    words = stored(words.join(led, "word", "left").withColumn("again", F.coalesce("again", F.lit(0))), "words")
-    after_end = repeated.where(F.col("previous") == int(END.view(np.int64))).agg(F.sum("again")).first()[0] or 0
-    gains = stored(_pair_gains(repeated, words, n_texts, after_end), "gains")
     lexicon = _lexicon(words, n_texts)
-    pairs = np.zeros((SYMBOLS, SYMBOLS), dtype=np.int64)
-    summed = (
-        training.mapInArrow(_count_pairs(lexicon), "previous int, counts binary")
-        .repartition("previous")
-        .mapInArrow(_add_pairs, "previous int, counts binary")
-    )
-    for previous, counts in summed.toLocalIterator():
-        pairs[previous] = np.frombuffer(counts, dtype="<i8")
-    common = gains.orderBy(F.desc("again"), "word").limit(COMMON_PAIRS).select("word", "gain").toPandas()
-    keys = np.append(common["word"].to_numpy(dtype=np.int64).view(np.uint64), END)  # never empty
-    order = np.argsort(keys)
-    held = keys[order], np.append(common["gain"].to_numpy(dtype=np.float64), 0.0)[order]
-    shared = spark.sparkContext.broadcast((lexicon, train(pairs), *held))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score(*shared.value)(batches)
-
+    shared = spark.sparkContext.broadcast(train_model(training, lexicon))
     rows = texts.select(F.struct("doc_id", "held_out").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        score,
+        _score(shared),
         "doc_id struct<doc_id: long, held_out: boolean>, text_hash long, word long, times long, n_texts long, "
-        "n_tokens long, n_known long, base double, model double, prior double",
-    )
-    seen, again = F.coalesce("n", F.lit(0)), F.coalesce("again", F.lit(0))
-    counts = words.select("word", "n", "again", F.lit(None).cast("double").alias("gain")).unionByName(
-        gains.select("word", F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("again"), "gain")
+        "n_tokens long, n_known long, base double, model double",
     )
-    # A pair that did not occur again adds nothing.
-    joined = rows.join(counts, "word", "left").where("prior is null or gain is not null").withColumns(
+    joined = rows.join(words.where(F.col("n") < LEAST).select("word", "n"), "word", "left").withColumns(
         {
-            "rest": F.col("times") * F.log10(seen + 0.5),
-            "led": F.when(seen > 0, F.col("times") * F.log10(1 - again / seen)).otherwise(0.0),
-            "gained": F.coalesce(F.log10(1 + F.col("gain") / F.pow(F.lit(10.0), "prior")), F.lit(0.0)),
-            "known_rest": F.when(seen > 0, F.col("times")).otherwise(0),
+            "rest": F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5),
+            "known_rest": F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0),
         }
     )
     sums = joined.groupBy("doc_id.doc_id", "doc_id.held_out", "text_hash").agg(
-        *(F.sum(c).alias(c) for c in ("n_texts", "n_tokens", "n_known", "base", "model", "rest", "led", "gained", "known_rest"))
+        *(F.sum(c).alias(c) for c in ("n_texts", "n_tokens", "n_known", "base", "model", "rest", "known_rest"))
     )
     end = float(np.log10(n_texts + 0.5))
-    each = {c: F.col(c) / F.col("n_texts") for c in ("n_tokens", "n_known", "base", "model", "rest", "led", "gained", "known_rest")}
-    start = float(np.log10(1 - after_end / max(n_texts, 1)))
+    each = {c: F.col(c) / F.col("n_texts") for c in ("n_tokens", "n_known", "base", "model", "rest", "known_rest")}
     return (
         sums.withColumns(each)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_texts"))))
@@ -414,7 +433,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             (F.col("n_known") + F.col("known_rest") + (1 if n_texts else 0)).cast("long").alias("n_known"),
             F.lit(lexicon.n_tokens).cast("long").alias("train_tokens"),
             (F.col("base") + F.col("rest") + end - F.col("n_tokens") * lexicon.log_total).alias("base_score"),
-            (F.col("model") + F.col("rest") + F.col("led") + F.col("gained") + start).alias("score"),
+            (F.col("model") + F.col("rest")).alias("score"),
         )
     )
 

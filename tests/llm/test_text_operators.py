@@ -179,26 +179,39 @@ def test_byte_tokens_equal_the_reference_encoder_and_decode(docs, rows):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
-def test_model_is_normalised_and_beats_single_words():
+def _model(docs) -> lm.LanguageModel:
+    words = docs.select("text").mapInArrow(lm._count_words, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return lm.train_model(docs.select("text"), lm._lexicon(words, docs.count()))
+
+
+def test_model_is_normalised_and_its_vocabulary_grows(spark):
+    """Made-up words; the larger the corpus, the more of them have vectors of their own."""
     rng = np.random.default_rng(0)
-    pairs = np.zeros((lm.SYMBOLS, lm.SYMBOLS), dtype=np.int64)
-    for a in range(40):  # each symbol is mostly followed by one of two others
-        np.add.at(pairs[a], [(a + 1) % 40, (a + 7) % 40], rng.integers(200, 400, 2))
-    chances = lm.train(pairs, steps=60).log10_chances()
-    assert np.allclose((10.0 ** chances[:50].astype(float)).sum(axis=1), 1, atol=1e-3)
-    share = np.log10((pairs.sum(axis=0) + 0.5) / pairs.sum())
-    assert (pairs * chances).sum() > 0.6 * (pairs * share).sum()
-
-
-def test_pairs_of_rare_words_are_learned(spark):
-    """Made-up words, all rare and of one ending, that differ only in what they follow."""
-    common = [" ".join(f"w{i}" for i in range(at, at + 100)) for at in range(0, 2000, 100)] * 5
-    pairs = [f"first{i}zzz second{i}zzz" for i in range(20)] * 3
-    asked = ["first1zzz second1zzz", "first1zzz second2zzz"]
-    texts = [(i, t, i < 2) for i, t in enumerate(asked + common + pairs)]
+    texts = [(" ".join(f"w{i}" for i in np.minimum(rng.zipf(1.3, 40), 5000)),) for _ in range(400)]
+    small, large = (_model(spark.createDataFrame(texts[:n], "text string")) for n in (50, 400))
+    assert 10 < len(small.lexicon.hashes) < len(large.lexicon.hashes) / 2
+    every = np.arange(large.lexicon.size)
+    for before in (0, 7, len(large.lexicon.hashes), large.lexicon.size - 1):
+        assert np.exp(large.log_chances(np.full(len(every), before), every)).sum() == pytest.approx(1, abs=1e-4)
+    # The words that share an entry, and one unseen word, share its chance.
+    words = Counter(w for (t,) in texts for w in t.split())
+    rare = sum(n + 0.5 for n in words.values() if n < lm.LEAST)
+    assert large.lexicon.rare_totals.sum() == pytest.approx(rare + 0.5 * lm.CLASSES)
+
+
+def test_followers_are_learned(spark):
+    """Each made-up word is mostly followed by one of two others."""
+    rng = np.random.default_rng(1)
+    texts = []
+    for i in range(600):
+        line = [int(rng.integers(40))]
+        for step in rng.choice([1, 7], 30):
+            line.append((line[-1] + int(step)) % 40)
+        texts.append((i, " ".join(f"word{n}" for n in line), i % 5 == 0))
     docs = spark.createDataFrame(texts, "doc_id long, text string, asked boolean")
-    seen, unseen = (r.score for r in lm.score_documents(docs, F.col("asked")).where("doc_id < 2").orderBy("doc_id").collect())
-    assert seen > unseen + 0.5
+    asked = [r for r in lm.score_documents(docs, F.col("asked")).collect() if r.held_out]
+    # Single words take log10 of about 40 each, a choice of two log10 of 2.
+    assert sum(r.score for r in asked) > 0.5 * sum(r.base_score for r in asked)
 
 
 def test_unigram_scores(docs, rows):
