@@ -156,7 +156,7 @@ def train(pairs: np.ndarray, steps: int = STEPS, width: int = WIDTH, noise: int
 
 
 def fit_rows(
-    seen: np.ndarray, drawn: np.ndarray, features: np.ndarray, offset: np.ndarray, start: np.ndarray, steps: int = 8
+    seen: np.ndarray, drawn: np.ndarray, features: np.ndarray, offset: np.ndarray, start: np.ndarray, steps: int = 5
 ) -> np.ndarray:
     """For each row the vector that best tells what was ``seen`` from what was ``drawn`` as noise.
 
@@ -164,12 +164,14 @@ def fit_rows(
     ``offset[j] + vector @ features[j]``.  Vectors are pulled towards ``start``.  The problem is convex,
     and Newton's method solves many rows at once.
     """
-    x, every = start.copy(), seen + drawn
+    seen, drawn, features, offset, start = (a.astype(np.float32) for a in (seen, drawn, features, offset, start))
+    x, every, size = start.copy(), seen + drawn, start.shape[1]
+    squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
     for _ in range(steps):
         odds = 1 / (1 + np.exp(-np.clip(offset + x @ features.T, -30, 30)))
         slope = (seen - every * odds) @ features - PRIOR * (x - start)
-        curve = np.einsum("bm,mi,mj->bij", every * odds * (1 - odds), features, features, optimize=True)
-        step = np.linalg.solve(curve + PRIOR * np.eye(x.shape[1]), slope[:, :, None])[:, :, 0]
+        curve = (every * odds * (1 - odds) @ squares).reshape(-1, size, size)
+        step = np.linalg.solve(curve + PRIOR * np.eye(size, dtype=np.float32), slope[:, :, None])[:, :, 0]
         x += step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True))
     return x
 
@@ -194,7 +196,7 @@ def _fit_entries(fit: Callable[[np.ndarray, np.ndarray], np.ndarray], columns: i
 def _count_pairs(lexicon, keys: Callable[[Lexicon, np.ndarray], tuple[np.ndarray, np.ndarray]], columns: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0), most=1 << 23, lower=True):
+            for block in blocks(batch.column(0), most=1 << 22, lower=True):
                 entries, others = keys(lexicon.value, lexicon.value.line(block)[0])
                 pairs, n = np.unique(entries * columns + others, return_counts=True)
                 found = [(pairs // columns).astype(np.int32), (pairs % columns).astype(np.int32), n.astype(np.int64)]
@@ -259,8 +261,9 @@ class LanguageModel:
     """Chances of entries after each other (see the module's description)."""
 
     lexicon: Lexicon
-    #: Of each entry as the previous one: its vector and its group.
+    #: Of each entry as the previous one: its vector, the log sum over all classes, and its group.
     before: np.ndarray
+    class_norm: np.ndarray
     group: np.ndarray
     #: Of each class: its vector and bias.
     class_vectors: np.ndarray
@@ -269,11 +272,6 @@ class LanguageModel:
     after: np.ndarray
     group_vectors: np.ndarray
 
-    @cached_property
-    def _class_norm(self) -> np.ndarray:
-        parts = np.array_split(self.before, len(self.before) // 4096 + 1)
-        return np.concatenate([np.log(np.exp(p @ self.class_vectors.T + self.class_bias).sum(1)) for p in parts])
-
     @cached_property
     def _entry_norm(self) -> np.ndarray:
         own, share = self.lexicon.class_of, self.lexicon.log_share
@@ -285,7 +283,7 @@ class LanguageModel:
         own, group = self.lexicon.class_of[after], self.group[before]
         of_class = np.einsum("ij,ij->i", self.before[before], self.class_vectors[own]) + self.class_bias[own]
         inside = np.einsum("ij,ij->i", self.after[after], self.group_vectors[group]) + self.lexicon.log_share[after]
-        return of_class - self._class_norm[before] + inside - self._entry_norm[own, group]
+        return of_class - self.class_norm[before] + inside - self._entry_norm[own, group]
 
 
 def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
@@ -299,13 +297,17 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
     general = train(pairs)
     share = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * n)
     offset = general.bias - np.log(share * NOISE)
-    start = general.before.astype(np.float64)
+
+    def with_norm(vectors: np.ndarray) -> np.ndarray:
+        return np.column_stack([vectors, np.log(np.exp(vectors @ general.after.T + general.bias).sum(1))])
 
     def fit_before(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
         drawn = NOISE * counts.sum(1, keepdims=True) * share
-        return fit_rows(counts, drawn, general.after.astype(np.float64), offset, start[shared.value.class_of[entries]])
+        return with_norm(fit_rows(counts, drawn, general.after, offset, general.before[shared.value.class_of[entries]]))
 
-    before = _vectors(following.mapInArrow(_fit_entries(fit_before, n), "entry int, vector binary"), start[own])
+    fitted = following.mapInArrow(_fit_entries(fit_before, n), "entry int, vector binary")
+    *before, norm = _vectors(fitted, with_norm(general.before)[own]).T
+    before = np.stack(before, 1)
     counts = np.concatenate([lexicon.counts, lexicon.rare_totals, [lexicon.n_texts]]).astype(np.float64)
     centres, group = _group(before, counts)
     groups = context.broadcast(group)
@@ -321,7 +323,7 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
         return fit_rows(counts, drawn, features, np.full(len(features), -np.log(NOISE)), nothing)
 
     after = _vectors(preceding.mapInArrow(_fit_entries(fit_after, len(centres)), "entry int, vector binary"), np.zeros((lexicon.size, features.shape[1])))
-    return LanguageModel(lexicon, before, group, general.after, general.bias, after, features.astype(np.float32))
+    return LanguageModel(lexicon, before, norm, group, general.after, general.bias, after, features.astype(np.float32))
 
 
 def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
