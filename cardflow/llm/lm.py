@@ -271,19 +271,15 @@ class LanguageModel:
     #: Of each entry as the next one: its vector with a bias; of each group: its vector with a 1.
     after: np.ndarray
     group_vectors: np.ndarray
-
-    @cached_property
-    def _entry_norm(self) -> np.ndarray:
-        own, share = self.lexicon.class_of, self.lexicon.log_share
-        sums = [np.bincount(own, np.exp(share + self.after @ g), CLASSES + 1) for g in self.group_vectors]
-        return np.log(np.stack(sums, 1))
+    #: The log sum over the entries of each class, after each group.
+    entry_norm: np.ndarray
 
     def log_chances(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """The natural log chance of each entry ``after`` following the one ``before`` it."""
         own, group = self.lexicon.class_of[after], self.group[before]
         of_class = np.einsum("ij,ij->i", self.before[before], self.class_vectors[own]) + self.class_bias[own]
         inside = np.einsum("ij,ij->i", self.after[after], self.group_vectors[group]) + self.lexicon.log_share[after]
-        return of_class - self.class_norm[before] + inside - self._entry_norm[own, group]
+        return of_class - self.class_norm[before] + inside - self.entry_norm[own, group]
 
 
 def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
@@ -323,7 +319,9 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> LanguageModel:
         return fit_rows(counts, drawn, features, np.full(len(features), -np.log(NOISE)), nothing)
 
     after = _vectors(preceding.mapInArrow(_fit_entries(fit_after, len(centres)), "entry int, vector binary"), np.zeros((lexicon.size, features.shape[1])))
-    return LanguageModel(lexicon, before, norm, group, general.after, general.bias, after, features.astype(np.float32))
+    features = features.astype(np.float32)
+    sums = [np.bincount(own, np.exp(lexicon.log_share + after @ g), n) for g in features]
+    return LanguageModel(lexicon, before, norm, group, general.after, general.bias, after, features, np.log(np.stack(sums, 1)))
 
 
 def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
