@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall-clock times, adaptive execution with
-# skew-join splitting, and dynamic partition overwrite for daily partitions.
+# skew-join splitting, dynamic partition overwrite for daily partitions, and
+# the state of streams on disk instead of in executors' memory.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
 }
