@@ -466,3 +466,23 @@ def fraud_report_comparison(spark: SparkSession, root: str) -> DataFrame:
     from cardflow.plans import investigations
 
     return investigations.compare_reports(month_replay_run(spark, root), month_replay_run_strict(spark, root))
+
+
+def late_findings_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the strict month's daily reports missed or wrongly flagged, seen from its end."""
+    from cardflow.plans import investigations
+
+    m = _strict_month(spark, root, None)
+    return investigations.late_findings(m.marts, m.flagged, m.histories["blacklist"])
+
+
+def card_activity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction of the strict month by what its card did before it."""
+    return features.card_activity(_strict_month(spark, root, None).marts)
+
+
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks, lengths and distinct values of every delivered column, day by day."""
+    from cardflow.plans import profile
+
+    return profile.delivery_profile(_inputs(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -95,3 +96,24 @@ def compare_reports(reference: DataFrame, strict: DataFrame) -> DataFrame:
     one, none = F.lit(1), F.lit(0)
     rows = reference.select(*key, one.alias("r"), none.alias("s")).unionByName(strict.select(*key, none.alias("r"), one.alias("s")))
     return rows.groupBy(*key).agg(F.sum("r").alias("n_reference"), F.sum("s").alias("n_strict"))
+
+
+def late_findings(marts: DataFrame, flagged: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Where the strict rules, applied now that everything has been delivered, differ from the daily reports.
+
+    A day's report sees only batches up to its own and the blacklist of that day.  ``missed`` are findings
+    that need what came later, ``withdrawn`` those that it clears: a delisting, or a
+    transaction between the rejects and the success.
+    """
+    key = ("transaction_id", "event_type")
+    at_once = marts.withColumn("batch_date", F.lit(dt.date(9999, 12, 31)))  # all one batch, the last
+    now = rules.strict_findings(at_once, blacklist).select(*key, F.lit(True).alias("now"))
+    then = flagged.select(*key, F.lit(False).alias("now"))
+    differ = now.unionByName(then).groupBy(*key).agg(F.every("now").alias("missed"), F.some("now").alias("stands"))
+    changed = differ.where("missed or not stands").select(
+        *key, F.when(F.col("missed"), "missed").otherwise("withdrawn").alias("change")
+    )
+    told = marts.select("batch_date", *rules.strict_finding_columns())
+    return told.join(changed, "transaction_id").select(
+        *key, "change", "batch_date", "event_dt", "fio", "phone", "passport_num"
+    )

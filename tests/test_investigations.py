@@ -7,9 +7,11 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from cardflow import config
-from cardflow.plans import investigations
+from cardflow.plans import features, investigations, rules
 from cardflow.plans.strict import strict_month
 from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
@@ -50,6 +52,10 @@ def _flagged(rows, minutes: dict[str, int]) -> set[tuple[str, str]]:
     return found
 
 
+def _in_batch(row: Row, day: dt.date) -> Row:
+    return Row(**(row.asDict() | {"batch_date": day}))
+
+
 def test_rules_match_pairs(month, rows):
     got = {(r.event_type, r.transaction_id) for r in month.flagged.collect() if r.event_type in (CITY, GUESS)}
     want = _flagged(rows, {CITY: 60, GUESS: 20})
@@ -105,8 +111,6 @@ def _uses(spark, rows):
 
 
 def test_common_terminals_by_hand(spark):
-    from pyspark.sql import functions as F
-
     marts = _uses(spark, [("a", "T", 0), ("a", "U", 40), ("a", "V", 101), ("b", "T", 300), ("b", "U", 10), ("c", "U", 0), ("a", "T", 500)])
     hits = _uses(spark, [("a", "V", 101), ("a", "V", 90), ("b", "T", 70)]).withColumn("event_type", F.lit(CITY))
     other = _uses(spark, [("c", "U", 900)]).withColumn("event_type", F.lit(config.LABEL_EXPIRED_ACCOUNT))
@@ -120,3 +124,47 @@ def test_reports_compare_as_bags(spark):
     two = spark.createDataFrame([("x", None, None, 1), ("y", "d", None, 2)], schema)
     want = {("x", None, None, 2, 1): 1, ("y", "d", "p", 1, 0): 1, ("y", "d", None, 0, 1): 1}
     assert spark_rows(investigations.compare_reports(one, two)) == want
+
+
+def test_late_findings_see_all_batches(month):
+    # Every third transaction comes a day later than it did.
+    late = F.when(F.col("transaction_id").cast("int") % 3 == 0, F.date_add("batch_date", 1)).otherwise(F.col("batch_date"))
+    marts, blacklist = month.marts.withColumn("batch_date", late), month.histories["blacklist"]
+    minutes = {CITY: 60, GUESS: 20}
+    guess = min(i for rule, i in _flagged(marts.collect(), minutes) if rule == GUESS)
+    # Made up: a purchase right before a flagged one, delivered a day later.
+    between = {"transaction_id": F.lit("late"), "batch_date": F.date_add("batch_date", 1)}
+    between["transaction_ts"] = F.col("transaction_ts") - F.expr("INTERVAL 1 SECOND")
+    marts = marts.unionByName(marts.where(F.col("transaction_id") == guess).withColumns(between))
+    rows = marts.collect()
+    by_id, last = {r.transaction_id: r for r in rows}, max(r.batch_date for r in rows)
+    daily, at_once = _flagged(rows, minutes), _flagged([_in_batch(r, last) for r in rows], minutes)
+    got = investigations.late_findings(marts, rules.strict_findings(marts, blacklist), blacklist).collect()
+    assert all(r.batch_date == by_id[r.transaction_id].batch_date for r in got)
+    for change, want in (("missed", at_once - daily), ("withdrawn", daily - at_once)):
+        assert {(r.event_type, r.transaction_id) for r in got if r.change == change and r.event_type in minutes} == want
+        assert want
+
+
+def test_card_activity_matches_a_loop(month, rows):
+    got = {r.transaction_id: tuple(r)[1:] for r in features.card_activity(month.marts).collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        before = [o for o in rows if o.card_num == r.card_num and o.transaction_ts < r.transaction_ts]
+        ages = [(r.transaction_ts - o.transaction_ts, o) for o in before]
+        hour = [o for age, o in ages if age <= dt.timedelta(hours=1)]
+        day = [o for age, o in ages if age <= dt.timedelta(hours=24)]
+        paid = [o.amount for o in before if o.oper_result == "SUCCESS" and o.amount is not None]
+        mean = float(sum(paid)) / len(paid) if paid else 0
+        assert got[r.transaction_id] == (
+            r.card_num,
+            r.transaction_ts,
+            len(hour),
+            len(day),
+            sum(o.oper_result == "REJECT" for o in hour),
+            sum((o.amount for o in day if o.oper_result == "SUCCESS" and o.amount is not None), Decimal("0.00")),
+            len({o.terminal_city for o in day} - {None}),
+            min(age for age, _ in ages).total_seconds() if ages else None,
+            r.terminal not in {o.terminal for o in before},
+            pytest.approx(float(r.amount) / mean) if mean and r.amount is not None else None,
+        )
