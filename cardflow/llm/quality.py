@@ -128,6 +128,11 @@ def with_measures(docs: DataFrame, stratum: Column) -> DataFrame:
     )
 
 
+def _step(share: Column) -> Column:
+    """The step of a share; one that lies right on a border, like 29/100, belongs to the step it begins."""
+    return F.least(F.floor(share * STEPS + 1e-9).cast("int"), F.lit(STEPS))
+
+
 def _log_binomial_tail(k: int, n: int, p: float) -> float:
     """Logarithm of the chance of at most ``k`` hits in ``n`` draws of chance ``p``."""
     terms = [
@@ -171,11 +176,10 @@ def noise_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, do
     agreed = (
         labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
     )
-    step = F.least((F.col("noise") * STEPS).cast("int"), F.lit(STEPS)).alias("step")
     counts = stored(
         measured.where("not base_failed")
         .join(agreed.where("quality = most"), "doc_id")
-        .groupBy("stratum", "text_hash", step)
+        .groupBy("stratum", "text_hash", _step(F.col("noise")).alias("step"))
         .agg(F.min("quality").alias("quality"))
         .groupBy("stratum", "step")
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")),
@@ -194,7 +198,8 @@ def noise_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, do
 
 
 def _decided(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    noisy = F.coalesce(F.col("noise") >= F.col("cutoff"), F.lit(False))
+    # Compared by step, as the cutoffs were tested.
+    noisy = F.coalesce(_step(F.col("noise")) >= _step(F.col("cutoff")), F.lit(False))
     return measured.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~noisy)
 
 

@@ -238,3 +238,15 @@ def test_empty_tables(spark, docs):
         lm.score_documents(none, F.lit(False)),
     ):
         assert result.count() == 0
+
+
+def test_documents_on_the_border_of_a_cutoff_are_judged_as_they_were_counted(spark):
+    def text(doc: int, n_words: int, n_capitals: int) -> str:
+        return " ".join(f"AB{doc}x{i}".upper() if i < n_capitals else f"w{doc}x{i}" for i in range(n_words))
+
+    # Made up: good documents with 29 of 100 words in capitals, bad ones with 59 of 200.
+    rows = [(i, "en", text(i, 100, 29), 1) for i in range(300)] + [(i, "en", text(i, 200, 59), 0) for i in range(300, 350)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
+    judged = quality.judge_quality(docs.drop("quality"), docs.select("doc_id", "quality")).collect()
+    assert {r.cutoff for r in judged} == {59 / 200}
+    assert all(r.kept == (r.doc_id < 300) for r in judged)
