@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +29,11 @@ def window_backtest(marts: DataFrame, windows: Sequence[int] = WINDOWS) -> DataF
     searched once, with the longest window, whatever the number of windows.  One row per rule
     and window (in minutes), also without findings: transactions, clients and amount.
     """
-    spark, longest = marts.sparkSession, 60 * max(windows)
-    rows = marts.withColumn("_own", F.lit(True))
-    found = [
-        rule(rows, longest).select(F.lit(label).alias("event_type"), "gap_micros", "client_id", "oper_result", "amount")
-        for rule, label in zip((rules.city_changes, rules.amount_guesses), _CARD_RULES, strict=True)
-    ]
+    spark = marts.sparkSession
+    found = rules.card_findings(marts.withColumn("_own", F.lit(True)), 60 * max(windows))
     fits = F.filter(F.array(*map(F.lit, windows)), lambda w: w.cast("long") * 60_000_000 >= F.col("gap_micros"))
     counted = (
-        reduce(DataFrame.unionByName, found)
-        .withColumn("window_minutes", F.explode(fits))
+        found.withColumn("window_minutes", F.explode(fits))
         .groupBy("event_type", "window_minutes")
         .agg(F.count(F.lit(1)).alias("n_findings"), F.count_distinct("client_id").alias("n_clients"), _succeeded_amount())
     )
