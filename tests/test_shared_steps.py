@@ -43,14 +43,14 @@ def test_history_deals_snapshots_once(spark, shuffled_joins):
 
 
 def test_card_rules_deal_rows_once(spark, shuffled_joins):
-    """One shuffle of the rows, and two of the (batch, card, span) cells that they belong to."""
+    """The rows themselves tell which (batch, card, span) cells there are, so nothing else is shuffled."""
     names = ", ".join(f"{c} string" for c in ("transaction_id", "card_num", "client_id", "oper_result", "last_name", "first_name"))
     rows = spark.createDataFrame(
         [],
         f"_own boolean, batch_date date, transaction_ts timestamp_ntz, amount decimal(18,2), {names}, "
         "patronymic string, phone string, passport_num string, terminal_city string",
     )
-    assert _shuffles(rules.card_findings(rows, 3600)) <= 3
+    assert _shuffles(rules.card_findings(rows, 3600)) == 1
 
 
 def test_failures_and_histories_need_no_enriched_rows(spark, monkeypatch):
