@@ -7,7 +7,7 @@ from collections import Counter
 from dataclasses import replace
 
 from cardflow import jobs
-from cardflow.plans import daily
+from cardflow.plans import daily, rules
 from cardflow.plans.replay import reference_month
 from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
@@ -84,3 +84,18 @@ def test_rejected_deliveries_are_kept_by_key(spark):
         (first, "transactions", twice.first().transaction_id): 1,
         (second, "blacklist", "777"): 1,
     }
+
+
+def test_piled_up_cities_are_counted_not_listed(spark):
+    """City changes are stored once per person and time."""
+    configure(spark)
+    store = StateStore(spark, new_work_dir(spark, "test-counts"))
+    month = reference_month(spark, feed_tables(spark, 4, seed=3), store)
+    listed = month.findings["city_change"]
+    key = ["_day", "card_num", "event_dt", "fio", "phone", "passport_num"]
+    counted = rules.city_change_counts(month.marts, month.facts, month.histories["terminals"])
+    assert spark_rows(counted) == spark_rows(listed.groupBy(*key).count())
+    stored = store.read("findings", "all").where("_rule = 2")
+    assert stored.count() == counted.count() < listed.count()
+    ids = sorted(r.id for r in month.report.collect())
+    assert ids == list(range(1, len(ids) + 1))
