@@ -90,8 +90,10 @@ def reference_month(
 ) -> ReferenceMonth:
     """Every reference daily run from empty state up to ``through`` (default: the last day)."""
     daily = {name: entity_snapshots(tables, config.ENTITIES[name]) for name in config.ENTITIES}
-    feed = tables.transactions.withColumn(DAY, C.feed_date("feed_file"))
-    all_days = feed.select(DAY)
+    # Days are read from the names of the files, which are few, not from every line.
+    names = tables.transactions.select("feed_file").distinct()
+    files = store.write("facts", "files", names.withColumn(DAY, C.feed_date("feed_file")))
+    all_days = files.select(DAY)
     for df in daily.values():
         all_days = all_days.unionByName(df.select(DAY))
     days = [d for d in business_days(all_days) if through is None or d <= through]
@@ -108,13 +110,14 @@ def reference_month(
 
     # Facts: the last file of each applied day, unless a null or repeated id rejects it.
     applied_df = F.broadcast(spark.createDataFrame([(d,) for d in applied], f"{DAY} date"))
-    day_rows = feed.join(applied_df, DAY)
-    picked = day_rows.groupBy(DAY).agg(F.max("feed_file").alias("_file"))
-    chosen = day_rows.join(F.broadcast(picked), [DAY]).where(F.col("feed_file") == F.col("_file")).drop("_file")
-    rejected = (
+    picked = files.join(applied_df, DAY).groupBy(DAY).agg(F.max("feed_file").alias("feed_file"))
+    chosen = tables.transactions.join(F.broadcast(picked), "feed_file")
+    rejected = store.write(
+        "facts",
+        "rejected",
         chosen.groupBy(DAY, "transaction_id").count()
         .where(F.col("transaction_id").isNull() | (F.col("count") >= 2))
-        .select(DAY).distinct()
+        .select(DAY).distinct(),
     )
     facts = store.write(
         "facts",
