@@ -193,32 +193,56 @@ def day_full_mart(facts: DataFrame, h: dict[str, DataFrame], day: dt.date) -> Da
 def month_fanout(facts: DataFrame, h: dict[str, DataFrame]) -> DataFrame:
     """Per (day, transaction): mart rows the all-versions join makes, and distinct client versions.
 
-    Counts come from the dimension side: the number of terminal versions and
-    of (card, account, client) version combinations existing on the day,
-    computed once per (day, card) and (day, terminal) instead of per row.
+    Counts come from the dimension side.  Each card and each terminal has one row that tells, for every
+    day, how many versions or combinations of versions exist.  A transaction meets these two rows,
+    however many versions have piled up.  ``facts`` has a transaction id at most once a day.
     """
-    pairs = facts.select(DAY, "card_num").distinct()
-    person = F.struct("client_id", "last_name", "first_name", "patronymic", "passport_num", "phone")
-    per_card = (
-        pairs.join(_holder_versions(h), (F.col("card_num") == F.col("_card")) & version_known("_avail"))
-        .groupBy(DAY, "card_num")
-        .agg(F.count(F.lit(1)).alias("_n_h"), F.count_distinct(person).alias("n_client_versions"))
+    calendar = F.array(*map(F.lit, business_days(facts))).cast("array<date>")
+
+    def by_day(starts) -> F.Column:
+        """How many versions exist on each day, given the first day of each."""
+        return F.transform(
+            calendar, lambda day: F.size(F.filter(starts, lambda start: start <= day.cast("timestamp_ntz"))).cast("long")
+        )
+
+    def total(counts) -> F.Column:
+        """Counts by day of several things, summed."""
+        return F.transform(
+            calendar, lambda _, i: F.aggregate(counts, F.lit(0).cast("long"), lambda n, c: n + F.get(c, i))
+        )
+
+    def today(counts: str) -> F.Column:
+        return F.get(counts, (F.array_position(calendar, F.col(DAY)) - 1).cast("int"))
+
+    person = ("client_id", "last_name", "first_name", "patronymic", "passport_num", "phone")
+    cards = h["cards"].where(F.col("card_num").isNotNull()).groupBy(F.col("card_num").alias("_card"), "account")
+    accounts = h["accounts"].select("account", "client", F.col(FROM).alias("_a_from"))
+    clients = h["clients"].select(*person, F.col(FROM).alias("_k_from"))
+    owners = (
+        accounts.join(clients, F.col("client") == F.col("client_id"))
+        .groupBy("account", *person)
+        .agg(by_day(F.collect_list(F.greatest("_a_from", "_k_from"))).alias("_owners"))
+    )
+    held = cards.agg(by_day(F.collect_list(FROM)).alias("_cards")).join(owners, "account")
+    both = F.zip_with("_cards", "_owners", lambda c, o: c * o)
+    per_person = held.repartition("_card").groupBy("_card", *person).agg(total(F.collect_list(both)).alias("_rows"))
+    seen = F.transform("_rows", lambda n: (n > 0).cast("long"))
+    per_card = per_person.groupBy("_card").agg(
+        total(F.collect_list("_rows")).alias("_holders"), total(F.collect_list(seen)).alias("_persons")
     )
-    terminals = facts.select(DAY, "terminal").distinct()
-    t = h["terminals"].select(F.col("terminal_id").alias("_terminal"), F.col(FROM).alias("_t_from"))
     per_terminal = (
-        terminals.join(t, (F.col("terminal") == F.col("_terminal")) & version_known("_t_from"))
-        .groupBy(DAY, "terminal")
-        .agg(F.count(F.lit(1)).alias("_n_t"))
+        h["terminals"].groupBy(F.col("terminal_id").alias("_terminal")).agg(by_day(F.collect_list(FROM)).alias("_terminals"))
     )
-    rows = facts.select(DAY, "transaction_id", "card_num", "terminal").join(per_card, [DAY, "card_num"]).join(
-        per_terminal, [DAY, "terminal"]
+    at_terminal = facts.join(per_terminal, F.col("terminal") == F.col("_terminal")).select(
+        DAY, "transaction_id", "card_num", today("_terminals").alias("_n")
     )
     return (
-        rows.groupBy(F.col(DAY).alias("feed_date"), "transaction_id")
-        .agg(
-            F.sum(F.col("_n_h") * F.col("_n_t")).alias("n_rows"),
-            F.max("n_client_versions").alias("n_client_versions"),
+        at_terminal.join(per_card, F.col("card_num") == F.col("_card"))
+        .select(
+            F.col(DAY).alias("feed_date"),
+            "transaction_id",
+            (today("_holders") * F.col("_n")).alias("n_rows"),
+            today("_persons").alias("n_client_versions"),
         )
         .where(F.col("n_rows") >= 2)
     )

@@ -6,9 +6,11 @@ import datetime as dt
 from collections import Counter
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from cardflow import jobs
 from cardflow.plans import daily, rules
-from cardflow.plans.replay import reference_month
+from cardflow.plans.replay import day_full_mart, month_fanout, reference_month
 from cardflow.session import configure, new_work_dir
 from cardflow.sources.state import StateStore
 from cardflow.sources.tables import read_feed_tables
@@ -86,8 +88,8 @@ def test_rejected_deliveries_are_kept_by_key(spark):
     }
 
 
-def test_piled_up_cities_are_counted_not_listed(spark):
-    """City changes are stored once per person and time."""
+def test_piled_up_cities_and_versions_are_counted_not_listed(spark):
+    """City changes are stored once per person and time, and no version is joined for the fan-out audit."""
     configure(spark)
     store = StateStore(spark, new_work_dir(spark, "test-counts"))
     month = reference_month(spark, feed_tables(spark, 4, seed=3), store)
@@ -99,3 +101,13 @@ def test_piled_up_cities_are_counted_not_listed(spark):
     assert stored.count() == counted.count() < listed.count()
     ids = sorted(r.id for r in month.report.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+    fanout = month_fanout(month.facts, month.histories)
+    person = F.struct("client_id", "last_name", "first_name", "patronymic", "passport_num", "phone")
+    want = Counter()
+    for d in month.days:
+        rows = day_full_mart(month.facts, month.histories, d).groupBy(F.lit(d), "transaction_id")
+        want += spark_rows(rows.agg(F.count("*").alias("n"), F.count_distinct(person)).where("n >= 2"))
+    assert want and spark_rows(fanout) == want
+    plan = fanout._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join " in line and "<=" in line]
