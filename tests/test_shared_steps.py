@@ -79,3 +79,14 @@ def test_only_repeated_ids_are_grouped(spark, monkeypatch, sent):
     assert repeated.count() == 31
     got, want = loads.distinct_rows_of(rows, repeated), loads.distinct_fact_rows(rows)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_shuffles_are_cut_finely(spark):
+    """Rows are dealt to as many tasks as their size needs, even if few partitions are set."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = configure(spark).range(400_000).withColumn("text", F.sha2(F.col("id").cast("string"), 256)).repartition("id")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
