@@ -81,6 +81,19 @@ def test_only_repeated_ids_are_grouped(spark, monkeypatch, sent):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_rows_with_new_ids_are_not_matched_with_the_fact(spark, shuffled_joins):
+    lines = feed_tables(spark, n_days=3).transactions.withColumn("batch_date", C.feed_date("feed_file"))
+    rows = loads.typed_fact_rows(lines).localCheckpoint()
+    loaded = rows.orderBy("transaction_id").limit(20).localCheckpoint()
+    repeated = loads.repeated_ids(rows.unionByName(loaded), StateStore(spark, new_work_dir(spark, "test-loaded")))
+    got, want = loads.distinct_rows_of(rows, repeated, loaded), loads.without_loaded(loads.distinct_fact_rows(rows), loaded)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    once = loads.distinct_rows_of(rows, repeated)
+    assert got.count() == once.count() - 20
+    # Only rows with repeated ids and the fact's rows with such ids are dealt by id.
+    assert _shuffles(got, "coalesce(transaction_id#") == 2
+
+
 def test_shuffles_are_cut_finely(spark):
     """Rows are dealt to as many tasks as their size needs, even if few partitions are set."""
     before = spark.conf.get("spark.sql.shuffle.partitions")
